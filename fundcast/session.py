@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -68,6 +68,29 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_root(spark), *parts)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables (daily series, coefficients) that several
+    later steps read, so the large scan behind them runs once and a lost
+    executor does not send the job back to the ledger.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def run_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A stable output folder for ``job`` over the tables in ``data_dir``.
+
+    Reruns over the same tables reuse (and replace) it; different table folders
+    never share one.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    return work_path(spark, job, tag)
+
+
 def fresh_work_path(spark: SparkSession, prefix: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return work_path(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
