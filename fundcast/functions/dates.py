@@ -9,7 +9,7 @@ from fundcast import config
 
 # "yyyy-MM-dd HH:mm:ss" with exactly one space and an optional fractional-second
 # suffix, which is dropped (the time is truncated to the second).
-EXPORT_TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(\.\d+)?$"
+EXPORT_TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(\.\d+)?\z"
 
 
 def month_edge_flag(ds: Column) -> Column:

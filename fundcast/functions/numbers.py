@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from fundcast.functions.text import strip_edge_space
 
 # An optionally signed decimal number without grouping or exponent ("-123.45").
-PLAIN_DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 # The same, also allowing an exponent ("1e3", "-2.5E-2").
-DECIMAL_WITH_EXPONENT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_WITH_EXPONENT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def parse_plain_decimal(text: Column) -> Column:
