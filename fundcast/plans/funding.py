@@ -19,6 +19,7 @@ from fundcast import config, session
 from fundcast.functions import section_label
 from fundcast.operators import operational, series
 from fundcast.plans import forecast as forecast_plans
+from fundcast.plans.ledger import FANOUT_CTE_SQL
 from fundcast.sources import sinks, tables
 
 REPORT_COLUMNS = ["route", "fecha", "dia", "nota", "prediccion", "escenario_alto"]
@@ -120,3 +121,19 @@ def coefficients_for(spark: SparkSession, data_dir: str, params: config.PlanPara
     _, coef = forecast_plans.route_model(spark, data_dir, params)
     return coef
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the run's per-route outcome does not depend on the model.
+# ---------------------------------------------------------------------------
+
+FUNDING_RUN_SQL = f"""WITH {FANOUT_CTE_SQL},
+s AS (SELECT route, count(DISTINCT ds) AS days, max(ds) AS last_day FROM routed GROUP BY route)
+SELECT r.route_key AS route,
+       replace(replace(replace(replace(replace(replace(left(r.route_name, 31), '/', '-'), '\\', '-'), '*', ''), '?', ''), '[', ''), ']', '') AS label,
+       CASE WHEN coalesce(s.days, 0) = 0 THEN 'no_data' WHEN s.days < {config.MIN_OBSERVED_DAYS} THEN 'too_short' ELSE 'ok' END AS status,
+       CAST(coalesce(s.days, 0) AS BIGINT) AS days,
+       CAST(CASE WHEN coalesce(s.days, 0) >= {config.MIN_OBSERVED_DAYS}
+                 THEN least({config.REPORT_DAYS}, greatest(0, {config.HORIZON_DAYS + 1} - date_diff('day', s.last_day, DATE '{config.DEFAULT_AS_OF}')))
+                 ELSE 0 END AS INTEGER) AS report_rows
+FROM route_registry r LEFT JOIN s ON s.route = r.route_key"""
