@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundcast import config
@@ -29,68 +29,65 @@ from fundcast.functions import days_since_epoch, month_edge_flag
 from fundcast.operators.holidays import attach_holidays
 
 
-def future_frame(series: DataFrame, keys: Sequence[str], horizon: int = config.HORIZON_DAYS) -> DataFrame:
-    """Observed days plus ``horizon`` consecutive days after each key's last day."""
-    history = series.select(
-        *keys, "ds", F.col("y").cast("double").alias("y"), F.lit(False).alias("is_future")
-    )
-    last = series.groupBy(*keys).agg(F.max("ds").alias("_last"))
-    future = last.select(
-        *keys,
-        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("ds"),
-        F.lit(None).cast("double").alias("y"),
-        F.lit(True).alias("is_future"),
-    )
-    frame = history.unionByName(future)
-    return frame.withColumn("fin_mes", month_edge_flag(F.col("ds"))).select(*keys, "ds", "y", "fin_mes", "is_future")
-
+def series_stats(history: DataFrame, keys: Sequence[str], model: config.ModelParams = config.ModelParams()) -> DataFrame:
+    """One row per series: span, size, y scale and changepoint times.
 
-def series_scales(frame: DataFrame, keys: Sequence[str], model: config.ModelParams = config.ModelParams()) -> DataFrame:
-    """One row per series: first and last day, history size, y scale and changepoint count."""
-    history = frame.where(~F.col("is_future"))
+    A single aggregation also keeps the series' sorted days, from which the
+    changepoints are read by position; a series holds one row per observed day,
+    so that list is bounded by the length of its history.
+    """
     stats = history.groupBy(*keys).agg(
         F.min("ds").alias("first_ds"),
         F.max("ds").alias("last_ds"),
         F.count(F.lit(1)).alias("n_obs"),
         F.max(F.abs("y")).alias("_ymax"),
+        F.array_sort(F.collect_list("ds")).alias("_days"),
+    )
+    h = F.floor(F.col("n_obs") * model.changepoint_range).cast("int")
+    s = F.greatest(F.least(F.lit(model.max_changepoints), h - 1), F.lit(0)).cast("int")
+    stats = stats.withColumn("cp_range", h).withColumn("n_changepoints", s)
+    picks = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.col("n_changepoints"), F.lit(1))),
+        lambda j: scaled_time(
+            F.element_at("_days", F.bround(j * (F.col("cp_range") - 1) / F.col("n_changepoints"), 0).cast("int") + 1)
+        ),
     )
-    h = F.floor(F.col("n_obs") * model.changepoint_range)
-    s = F.greatest(F.least(F.lit(model.max_changepoints), h - 1), F.lit(0))
+    cps = F.when(F.col("n_changepoints") >= 1, picks).otherwise(F.array().cast("array<double>"))
     return stats.select(
         *keys,
         "first_ds",
         "last_ds",
         "n_obs",
         F.when(F.coalesce(F.col("_ymax"), F.lit(0.0)) == 0, F.lit(1.0)).otherwise(F.col("_ymax")).alias("y_scale"),
-        h.cast("int").alias("cp_range"),
-        s.cast("int").alias("n_changepoints"),
+        "cp_range",
+        "n_changepoints",
+        cps.alias("cps"),
     )
 
 
-def scaled_time(ds: Column) -> Column:
-    span = F.datediff(F.col("last_ds"), F.col("first_ds"))
-    return F.when(span > 0, F.datediff(ds, F.col("first_ds")) / span).otherwise(F.lit(0.0))
-
+def future_frame(series: DataFrame, keys: Sequence[str], horizon: int = config.HORIZON_DAYS,
+                 min_rows: int = 0) -> DataFrame:
+    """Observed days plus ``horizon`` consecutive days after each key's last day.
 
-def changepoints(frame: DataFrame, scales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(keys..., cps)``: the changepoint times of each series, in order."""
-    history = frame.where(~F.col("is_future")).select(*keys, "ds")
-    w = Window.partitionBy(*keys).orderBy("ds")
-    indexed = history.withColumn("_row", F.row_number().over(w) - 1)
-    picks = scales.where(F.col("n_changepoints") >= 1).select(
+    Only keys with at least ``min_rows`` observed days are kept.
+    """
+    history = series.select(*keys, "ds", F.col("y").cast("double").alias("y"))
+    spans = history.groupBy(*keys).agg(F.max("ds").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    spans = spans.where(F.col("_n") >= min_rows)
+    kept = history.join(F.broadcast(spans.select(*keys)), list(keys), "left_semi").withColumn("is_future", F.lit(False))
+    future = spans.select(
         *keys,
-        "first_ds",
-        "last_ds",
-        F.posexplode(F.sequence(F.lit(1), F.col("n_changepoints"))).alias("_pos", "_j"),
-        "cp_range",
-        "n_changepoints",
-    )
-    picks = picks.withColumn(
-        "_row", F.bround(F.col("_j") * (F.col("cp_range") - 1) / F.col("n_changepoints"), 0).cast("int")
+        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("ds"),
+        F.lit(None).cast("double").alias("y"),
+        F.lit(True).alias("is_future"),
     )
-    located = picks.join(indexed, [*keys, "_row"]).select(*keys, "_j", scaled_time(F.col("ds")).alias("_s"))
-    grouped = located.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_j", "_s"))).alias("_cps"))
-    return grouped.select(*keys, F.transform("_cps", lambda c: c["_s"]).alias("cps"))
+    frame = kept.unionByName(future)
+    return frame.withColumn("fin_mes", month_edge_flag(F.col("ds"))).select(*keys, "ds", "y", "fin_mes", "is_future")
+
+
+def scaled_time(ds: Column) -> Column:
+    span = F.datediff(F.col("last_ds"), F.col("first_ds"))
+    return F.when(span > 0, F.datediff(ds, F.col("first_ds")) / span).otherwise(F.lit(0.0))
 
 
 def weekly_terms(ds: Column, order: int = 3) -> Column:
@@ -114,11 +111,7 @@ def model_features(
     ``calendar_by_key`` maps ``(calendar_keys..., ds)`` to holiday names; its keys
     are a subset of the series keys (a backtest fold uses its route's calendar).
     """
-    scales = series_scales(frame, keys, model)
-    cps = changepoints(frame, scales, keys)
-    per_series = scales.join(cps, list(keys), "left").withColumn(
-        "cps", F.coalesce(F.col("cps"), F.array().cast("array<double>"))
-    )
+    per_series = series_stats(frame.where(~F.col("is_future")), keys, model)
     rows = frame.join(F.broadcast(per_series), list(keys))
     t = scaled_time(F.col("ds"))
     rows = rows.withColumn("t", t)

@@ -6,8 +6,10 @@ exact and case-sensitive, and a comparison with a missing value is false, also
 under a negation, so a null country never excludes a row from a route.
 
 All routes are evaluated in one pass: each row gets the array of route keys it
-matches and is exploded once per key. That keeps the ledger to a single scan and a
-single shuffle (the daily aggregation), whatever the number of routes.
+matches and is exploded once per key, so the ledger is scanned once whatever the
+number of routes. Daily totals go further (:func:`routed_day_totals`): rows are
+first summed per day and routing attributes, so the predicates and the fan-out
+run on a few thousand attribute combinations instead of every ledger row.
 """
 
 from __future__ import annotations
@@ -158,3 +160,27 @@ def multi_route_rows(extract: DataFrame, registry: DataFrame) -> DataFrame:
         F.transform("tagged", lambda s: s["route"]).alias("routes"),
         F.size("tagged").cast("int").alias("n_routes"),
     ).where(F.col("n_routes") >= 2)
+
+
+ROUTING_ATTRIBUTES = [PROV, TYPE, CTRY, CUR, FLOW]
+
+
+def routed_day_totals(extract: DataFrame, registry: DataFrame | None = None, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Per (route, day, extra keys): amount sum and row count, routing aggregated rows.
+
+    Rows are first summed per day and routing attributes (map-side partial
+    aggregation, so hot wallets or providers collapse before any shuffle); the
+    route predicates then run once per distinct attribute combination instead of
+    once per ledger row, and the combinations are fanned out to their routes.
+    ``y`` is null when every amount of the group is null.
+    """
+    combos = extract.groupBy("ds", *extra_keys, *ROUTING_ATTRIBUTES).agg(
+        F.sum("amount_trx").alias("y"), F.count(F.lit(1)).alias("rows")
+    )
+    routed_combos = combos.select(F.explode(matched_routes()).alias("route"), "ds", *extra_keys, "y", "rows")
+    if registry is not None:
+        keys = registry.select(F.col("route_key").alias("route"))
+        routed_combos = routed_combos.join(F.broadcast(keys), "route", "left_semi")
+    return routed_combos.groupBy("route", "ds", *extra_keys).agg(
+        F.sum("y").cast("decimal(28,2)").alias("y"), F.sum("rows").alias("rows")
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundcast import config
@@ -33,13 +33,21 @@ def daily_series(routed: DataFrame, keys: Sequence[str] = ("route",), with_rows:
     return out.withColumn("fin_mes", month_edge_flag(F.col("ds")))
 
 
-def route_summary(routed: DataFrame) -> DataFrame:
-    """Per route: fan-out rows, observed days, last day and total."""
-    return routed.groupBy("route").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("ds").alias("days"),
+def series_from_totals(totals: DataFrame) -> DataFrame:
+    """Daily series from routed day totals (see ``routing.routed_day_totals``)."""
+    zero = F.lit(0).cast(MONEY)
+    return totals.select(
+        "route", "ds", F.coalesce(F.col("y"), zero).alias("y"), "rows", month_edge_flag(F.col("ds")).alias("fin_mes")
+    )
+
+
+def route_summary(daily: DataFrame) -> DataFrame:
+    """Per route: fan-out rows, observed days, last day and total, from its daily series."""
+    return daily.groupBy("route").agg(
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("days"),
         F.max("ds").alias("last_day"),
-        zero_if_null_sum("amount_trx").alias("total"),
+        zero_if_null_sum("y").alias("total"),
     )
 
 
@@ -57,12 +65,6 @@ def run_summary(series: DataFrame, registry: DataFrame, min_days: int = config.M
     )
 
 
-def eligible_series(series: DataFrame, min_days: int = config.MIN_OBSERVED_DAYS, keys: Sequence[str] = ("route",)) -> DataFrame:
-    """Series rows of keys with at least ``min_days`` observed days."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return series.withColumn("_n", n).where(F.col("_n") >= min_days).drop("_n")
-
-
 def report_row_budget(summary: DataFrame, series: DataFrame, as_of: dt.date, horizon: int = config.HORIZON_DAYS,
                       report_days: int = config.REPORT_DAYS) -> DataFrame:
     """Report rows each forecast route can yield given its last active day.
@@ -78,15 +80,18 @@ def report_row_budget(summary: DataFrame, series: DataFrame, as_of: dt.date, hor
     return ok.join(last, "route").select("route", "last_day", gap.cast("int").alias("gap"), rows.cast("int").alias("report_rows"))
 
 
-def late_arrivals(routed_with_load: DataFrame) -> DataFrame:
-    """Per route: rows loaded after their day closed, their amount and the worst delay."""
-    load_day = F.to_date("dat_loaded")
-    delay = F.datediff(load_day, F.col("ds"))
-    late = load_day > F.col("ds")
-    return routed_with_load.groupBy("route").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(late, F.lit(1))).alias("late_rows"),
-        F.coalesce(F.sum(F.when(late, F.col("amount_trx"))), F.lit(0).cast(MONEY)).alias("late_amount"),
+def late_arrivals(totals_by_load_day: DataFrame) -> DataFrame:
+    """Per route: rows loaded after their day closed, their amount and the worst delay.
+
+    Input: routed day totals keyed also by ``load_day`` (the UTC day the rows
+    reached the ledger).
+    """
+    delay = F.datediff(F.col("load_day"), F.col("ds"))
+    late = F.col("load_day") > F.col("ds")
+    return totals_by_load_day.groupBy("route").agg(
+        F.sum("rows").alias("rows"),
+        F.coalesce(F.sum(F.when(late, F.col("rows"))), F.lit(0).cast("bigint")).alias("late_rows"),
+        F.coalesce(F.sum(F.when(late, F.col("y"))), F.lit(0).cast(MONEY)).alias("late_amount"),
         F.coalesce(F.max(F.when(late, delay)), F.lit(0)).cast("int").alias("max_delay_days"),
     )
 

@@ -28,8 +28,7 @@ def daily_route_series(spark: SparkSession, data_dir: str, params: config.PlanPa
 def forecast_frame(spark: SparkSession, data_dir: str, params: config.PlanParams = config.PlanParams(),
                    daily: DataFrame | None = None) -> DataFrame:
     daily = daily if daily is not None else daily_route_series(spark, data_dir, params)
-    eligible = series.eligible_series(daily, params.min_days, KEYS)
-    return features.future_frame(eligible, KEYS, params.horizon)
+    return features.future_frame(daily, KEYS, params.horizon, params.min_days)
 
 
 def clean_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,7 +148,9 @@ def routed(spark: SparkSession, data_dir: str, params: config.PlanParams = confi
 
 
 def route_series(spark: SparkSession, data_dir: str, params: config.PlanParams = config.PlanParams()) -> DataFrame:
-    return series.daily_series(routed(spark, data_dir, params))
+    """Daily series of every registered route (with contributing row counts)."""
+    totals = routing.routed_day_totals(extract(spark, data_dir, params), tables.route_registry(spark, data_dir))
+    return series.series_from_totals(totals)
 
 
 def ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +170,7 @@ def route_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-route extract rows, observed days, last day and total."""
-    return series.route_summary(routed(spark, data_dir))
+    return series.route_summary(route_series(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +190,9 @@ def multi_route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, rows that reached the ledger after their day had closed."""
-    return series.late_arrivals(routed(spark, data_dir, keep=("dat_loaded",)))
+    ext = extract(spark, data_dir, extra_columns=("dat_loaded",)).withColumn("load_day", F.to_date("dat_loaded"))
+    totals = routing.routed_day_totals(ext, tables.route_registry(spark, data_dir), ("load_day",))
+    return series.late_arrivals(totals)
 
 
 def report_row_budget(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ SERIES_COLUMNS = ["route", "ds", "y", "fin_mes"]
 
 def _series(ledger: DataFrame, registry: DataFrame, params: config.PlanParams) -> DataFrame:
     extract = ledger_source.cashout_extract(ledger, params.start, params.as_of)
-    return series.daily_series(routing.fanout(extract, registry))
+    return series.series_from_totals(routing.routed_day_totals(extract, registry)).select(*SERIES_COLUMNS)
 
 
 def write_watermark(spark: SparkSession, state_path: str, loaded_through: dt.datetime | None) -> None:
@@ -65,11 +65,13 @@ def merge_new_loads(spark: SparkSession, ledger: DataFrame, registry: DataFrame,
     since_lit = F.lit(since.isoformat(sep=" ")).cast("timestamp")
     new_rows = ledger.where(F.col("dat_loaded") >= since_lit)
     new_extract = ledger_source.cashout_extract(new_rows, params.start, params.as_of, ("dat_loaded",))
-    touched = session.materialize(routing.fanout(new_extract, registry, ("dat_loaded",)).select("route", "ds", "dat_loaded"))
+    touched = session.materialize(
+        routing.fanout(new_extract, registry, ("dat_loaded",)).groupBy("route", "ds").agg(F.max("dat_loaded").alias("dat_loaded"))
+    )
     span = touched.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"), F.max("dat_loaded").alias("loaded")).first()
     if span["lo"] is None:
         return since
-    keys = touched.select("route", "ds").distinct()
+    keys = touched.select("route", "ds")
     lo = max(params.start, span["lo"])
     hi = min(params.as_of, span["hi"] + dt.timedelta(days=1))
     window = config.PlanParams(start=lo, as_of=hi, min_days=params.min_days)
