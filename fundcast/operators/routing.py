@@ -37,6 +37,7 @@ PROV, TYPE, CTRY, CUR, FLOW = (
     "cod_dest_acc_currency",
     "des_pay_flow",
 )
+ROUTING_ATTRIBUTES = [PROV, TYPE, CTRY, CUR, FLOW]
 
 
 @dataclass(frozen=True)
@@ -135,6 +136,20 @@ def unrouted(extract: DataFrame) -> DataFrame:
     return extract.where(F.size(matched_routes()) == 0)
 
 
+def unrouted_combinations(extract: DataFrame) -> DataFrame:
+    """Routing-attribute combinations no route covers, with their row count and total.
+
+    The extract is aggregated by the routing attributes first (null is a group
+    value), so the predicates run once per combination.
+    """
+    combos = extract.groupBy(*ROUTING_ATTRIBUTES).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount_trx").alias("total")
+    )
+    return combos.where(F.size(matched_routes()) == 0).select(
+        PROV, TYPE, CTRY, CUR, FLOW, "rows", F.coalesce(F.col("total").cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)")).alias("total")
+    )
+
+
 def multi_route_rows(extract: DataFrame, registry: DataFrame) -> DataFrame:
     """Transactions that feed two or more routes, with those routes in registry order.
 
@@ -162,8 +177,6 @@ def multi_route_rows(extract: DataFrame, registry: DataFrame) -> DataFrame:
     ).where(F.col("n_routes") >= 2)
 
 
-ROUTING_ATTRIBUTES = [PROV, TYPE, CTRY, CUR, FLOW]
-
 
 def routed_day_totals(extract: DataFrame, registry: DataFrame | None = None, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Per (route, day, extra keys): amount sum and row count, routing aggregated rows.

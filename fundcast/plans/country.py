@@ -69,7 +69,7 @@ def export_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     session.configure(spark)
     bad = ledger_source.export_bad_rows(tables.cashout_export(spark, data_dir))
     path = session.run_path(spark, "export_quarantine", data_dir)
-    bad.coalesce(1).write.mode("overwrite").parquet(path)
+    bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

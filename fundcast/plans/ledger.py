@@ -7,7 +7,7 @@ The ``*_SQL`` constants state the same results in DuckDB SQL over those tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundcast import config, session
@@ -180,7 +180,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrouted_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash-outs no route covers, grouped by routing attributes."""
-    return series.unrouted_summary(routing.unrouted(extract(spark, data_dir)))
+    return routing.unrouted_combinations(extract(spark, data_dir))
 
 
 def multi_route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,3 +267,31 @@ def route_dlocal(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_transfermate(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_extract(spark, data_dir, "transfermate")
 
+
+
+def route_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and weekday (Monday 0): observed days, total, mean day and share of volume.
+
+    Shows treasury how much of a route's volume falls on each weekday, which is
+    what the Friday roll-up moves into Friday's funding.
+    """
+    daily = route_series(spark, data_dir)
+    per_day = daily.groupBy("route", F.weekday("ds").cast("int").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("y").alias("total"),
+        F.avg(F.col("y").cast("double")).alias("mean_y"),
+    )
+    route_total = F.sum(F.col("total").cast("double")).over(Window.partitionBy("route"))
+    share = F.when(route_total != 0, F.col("total").cast("double") / route_total)
+    return per_day.select("route", "weekday", "days", "total", "mean_y", share.alias("share"))
+
+
+ROUTE_WEEKDAY_PROFILE_SQL = f"""WITH {FANOUT_CTE_SQL},
+daily AS (SELECT route, ds, CAST(coalesce(sum(amount_trx), 0) AS DECIMAL(28,2)) AS y FROM routed GROUP BY route, ds),
+per_day AS (SELECT route, CAST(isodow(ds) - 1 AS INTEGER) AS weekday, count(*) AS days, sum(y) AS total,
+                   avg(CAST(y AS DOUBLE)) AS mean_y
+            FROM daily GROUP BY ALL)
+SELECT route, weekday, days, total, mean_y,
+       CASE WHEN sum(CAST(total AS DOUBLE)) OVER (PARTITION BY route) <> 0
+            THEN CAST(total AS DOUBLE) / sum(CAST(total AS DOUBLE)) OVER (PARTITION BY route) END AS share
+FROM per_day"""
