@@ -26,13 +26,6 @@ class SyncResult:
     error: str | None
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def target_rows(parsed_export: DataFrame) -> DataFrame:
     """Cleaned target rows of one parsed export, ``id`` numbering records in file order."""
     rows = sheets.clean_rows(sheets.records(parsed_export))
@@ -59,7 +52,7 @@ def sync_sheet(exports: DataFrame, target_path: str) -> SyncResult:
 def target_path(spark: SparkSession, data_dir: str) -> str:
     """The sync target; seeded from the current ``funding_sheet`` table on first use."""
     path = session.run_path(spark, "funding_sheet", data_dir)
-    if not path_exists(spark, path):
+    if not session.path_exists(spark, path):
         tables.funding_sheet(spark, data_dir).write.mode("overwrite").parquet(path)
     return path
 
@@ -105,7 +98,7 @@ def sheet_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     session.configure(spark)
     parsed = sheets.parsed_exports(tables.sheet_export(spark, data_dir))
     quarantine = parsed.where(~F.col("valid")).select("file_name", "exported_at", "error", "error_record")
-    quarantine.coalesce(1).write.mode("overwrite").parquet(session.run_path(spark, "sheet_quarantine", data_dir))
+    quarantine.write.mode("overwrite").parquet(session.run_path(spark, "sheet_quarantine", data_dir))
     rows = sheets.clean_rows(sheets.records(parsed)).withColumnRenamed("record_no", "row_no")
     path = session.run_path(spark, "sheet_history", data_dir)
     rows.write.mode("overwrite").parquet(path)

@@ -91,6 +91,13 @@ def run_path(spark: SparkSession, job: str, data_dir: str) -> str:
     return work_path(spark, job, tag)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def fresh_work_path(spark: SparkSession, prefix: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return work_path(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")

@@ -130,6 +130,8 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schemas.CASHOUT_EXPORT)
         .csv(path)
     )

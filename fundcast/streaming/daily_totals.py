@@ -49,11 +49,8 @@ def upsert_by_key(table_path: str, keys: list[str], partition: str = "month") ->
         if batch.isEmpty():
             return
         touched = batch.select(partition).distinct()
-        try:
+        if session.path_exists(spark, table_path):
             current = spark.read.parquet(table_path)
-        except Exception:
-            current = None
-        if current is not None:
             kept = current.join(F.broadcast(touched), partition, "left_semi").join(
                 batch.select(*keys), keys, "left_anti"
             )

@@ -37,9 +37,7 @@ def _norm(value):
         return value
     if isinstance(value, (int, float, decimal.Decimal)):
         f = float(value)
-        if math.isnan(f):
-            return "nan"
-        return round(f, 6) if abs(f) < 1e9 else float(f"{f:.12g}")
+        return "nan" if math.isnan(f) else f
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, (list, tuple)):
@@ -49,8 +47,16 @@ def _norm(value):
     return value
 
 
+def _sort_key(value):
+    if isinstance(value, float):
+        return repr(round(value, 2))
+    if isinstance(value, tuple):
+        return tuple(_sort_key(v) for v in value)
+    return repr(value)
+
+
 def normalised(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in row) for row in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in row) for row in rows), key=lambda r: tuple(_sort_key(v) for v in r))
 
 
 def assert_matches_sql(df, sql: str, data_dir: str, rel_tol: float = 1e-9) -> None:
@@ -63,5 +69,10 @@ def assert_matches_sql(df, sql: str, data_dir: str, rel_tol: float = 1e-9) -> No
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, float):
                 assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-6), (g, w)
+            elif isinstance(a, tuple) and isinstance(b, tuple):
+                assert len(a) == len(b) and all(
+                    math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6) if isinstance(x, float) and isinstance(y, float) else x == y
+                    for x, y in zip(a, b)
+                ), (g, w)
             else:
                 assert a == b, (g, w)

@@ -151,3 +151,18 @@ def test_sync_replaces_id_zero_row(spark, tmp_path):
     spark.createDataFrame([(0, "old")], "id bigint, date string").write.parquet(target)
     sheet_plans.sync_sheet(exports(spark, [("good.csv", SAMPLE)]), target)
     assert 0 not in [r["id"] for r in spark.read.parquet(target).collect()]
+
+
+def test_export_csv_round_trip(spark, sf0001, tmp_path):
+    """The CSV reader gives the same typed rows as the stored export table."""
+    from fundcast.plans import country
+    from fundcast.sources import ledger as ledger_source
+
+    stored = tables.cashout_export(spark, sf0001)
+    path = str(tmp_path / "export_csv")
+    (stored.write.option("header", True).option("nullValue", "\u0000").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    again = ledger_source.typed_export(ledger_source.read_export_csv(spark, path))
+    want = sorted(map(tuple, country.ledger_csv_scan(spark, sf0001).collect()), key=repr)
+    got = sorted(map(tuple, again.collect()), key=repr)
+    assert got == want
