@@ -79,9 +79,9 @@ def weekday_mean_backtest(split: DataFrame, keys: Sequence[str], horizon: int =
     last_train = train.groupBy(*fold_keys).agg(F.max("ds").alias("_last"))
     test = (
         split.where(F.col("role") == "test")
-        .join(F.broadcast(last_train), fold_keys)
+        .join(last_train, fold_keys)
         .where(F.col("ds") <= F.date_add("_last", horizon))
         .withColumn("_wd", F.weekday("ds"))
-        .join(F.broadcast(by_weekday), [*fold_keys, "_wd"])
+        .join(by_weekday, [*fold_keys, "_wd"])
     )
     return with_errors(test.select(*fold_keys, "ds", "y", "yhat"), fold_keys)

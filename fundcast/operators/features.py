@@ -3,7 +3,7 @@
 A series is identified by its key columns (a route, a route and a backtest
 cutoff, or a single country series). Everything here is per-key arithmetic over
 native columns; the per-series tables (scales, changepoints) hold one row per
-series and are broadcast to the day rows.
+series; adaptive execution broadcasts them when they are small.
 
 Model inputs, per series with history days ``first..last`` and ``n`` rows:
 
@@ -74,7 +74,7 @@ def future_frame(series: DataFrame, keys: Sequence[str], horizon: int = config.H
     history = series.select(*keys, "ds", F.col("y").cast("double").alias("y"))
     spans = history.groupBy(*keys).agg(F.max("ds").alias("_last"), F.count(F.lit(1)).alias("_n"))
     spans = spans.where(F.col("_n") >= min_rows)
-    kept = history.join(F.broadcast(spans.select(*keys)), list(keys), "left_semi").withColumn("is_future", F.lit(False))
+    kept = history.join(spans.select(*keys), list(keys), "left_semi").withColumn("is_future", F.lit(False))
     future = spans.select(
         *keys,
         F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("ds"),
@@ -112,7 +112,7 @@ def model_features(
     are a subset of the series keys (a backtest fold uses its route's calendar).
     """
     per_series = series_stats(frame.where(~F.col("is_future")), keys, model)
-    rows = frame.join(F.broadcast(per_series), list(keys))
+    rows = frame.join(per_series, list(keys))
     t = scaled_time(F.col("ds"))
     rows = rows.withColumn("t", t)
     rows = rows.withColumn("hinges", F.transform("cps", lambda s: F.greatest(F.col("t") - s, F.lit(0.0))))

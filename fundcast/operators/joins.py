@@ -1,0 +1,30 @@
+"""Join helpers with an explicit size check before broadcasting.
+
+Configuration tables (route registry, holiday calendars) are broadcast directly:
+their size is fixed by configuration. Tables derived from data are broadcast
+only after their row count has been checked against a limit; beyond it the join
+falls back to Spark's shuffle join. Tables that are not worth counting are left
+to adaptive execution, which measures each side at run time and converts a join
+to a broadcast only when the side is small.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# One row per series is a few hundred bytes; 200k series stay well under the
+# executors' broadcast budget.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``small`` to ``big``, broadcasting it only when it has at most ``max_rows`` rows.
+
+    ``small`` should be materialised (checkpointed) so that counting it is cheap.
+    """
+    side = F.broadcast(small) if small.count() <= max_rows else small
+    return big.join(side, list(on), how)

@@ -3,7 +3,8 @@
 * :func:`fit` groups the history rows of the feature table by series key and
   solves each series in a Python worker (``applyInPandas``), one row per
   observed day in, one coefficient row out. All series fit in parallel.
-* :func:`predict` joins the coefficient table (one row per series, broadcast)
+* :func:`predict` joins the coefficient table (one row per series, broadcast
+  after a row-count check)
   to every feature row and evaluates the mean, its components and the 80% band
   with native array expressions, so prediction stays in the JVM.
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundcast import config
-from fundcast.operators import solver
+from fundcast.operators import joins, solver
 
 COEFFICIENT_FIELDS = [
     T.StructField("k", T.DoubleType()),
@@ -116,7 +117,7 @@ def predict(features: DataFrame, coefficients: DataFrame, keys: Sequence[str],
     = yhat``. A holiday name absent from the series' history adds nothing.
     """
     coef = coefficients.drop("y_scale")
-    rows = features.join(F.broadcast(coef), list(keys))
+    rows = joins.join_checked(features, coef, keys)
     scale = F.col("y_scale")
     trend = F.col("m") + F.col("k") * F.col("t") + _dot("hinges", "delta")
     weekly = _dot("weekly", "beta_weekly")

@@ -94,11 +94,11 @@ def weekday_mean_forecast(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A reproducible substitute for the fitted model, used to check every step
     downstream of the model exactly. The weekday table has at most seven rows per
-    series and is broadcast to the frame.
+    series; adaptive execution broadcasts it to the frame when it is small.
     """
     history = frame.where(~F.col("is_future"))
     by_weekday = history.groupBy(*keys, F.weekday("ds").alias("_wd")).agg(
         F.avg("y").alias("yhat"), F.min("y").alias("yhat_lower"), F.max("y").alias("yhat_upper")
     )
     rows = frame.withColumn("_wd", F.weekday("ds"))
-    return rows.join(F.broadcast(by_weekday), [*keys, "_wd"], "left").select(*keys, "ds", *BANDS)
+    return rows.join(by_weekday, [*keys, "_wd"], "left").select(*keys, "ds", *BANDS)

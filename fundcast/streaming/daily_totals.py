@@ -51,7 +51,7 @@ def upsert_by_key(table_path: str, keys: list[str], partition: str = "month") ->
         touched = batch.select(partition).distinct()
         if session.path_exists(spark, table_path):
             current = spark.read.parquet(table_path)
-            kept = current.join(F.broadcast(touched), partition, "left_semi").join(
+            kept = current.join(touched, partition, "left_semi").join(
                 batch.select(*keys), keys, "left_anti"
             )
             merged = kept.unionByName(batch.select(*current.columns))

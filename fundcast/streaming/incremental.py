@@ -75,7 +75,7 @@ def merge_new_loads(spark: SparkSession, ledger: DataFrame, registry: DataFrame,
     lo = max(params.start, span["lo"])
     hi = min(params.as_of, span["hi"] + dt.timedelta(days=1))
     window = config.PlanParams(start=lo, as_of=hi, min_days=params.min_days)
-    recomputed = _series(ledger, registry, window).join(F.broadcast(keys), ["route", "ds"], "left_semi")
+    recomputed = _series(ledger, registry, window).join(keys, ["route", "ds"], "left_semi")
     upsert_by_key(table_path, ["route", "ds"])(recomputed.select(*SERIES_COLUMNS), 0)
     loaded = span["loaded"]
     write_watermark(spark, state_path, loaded)
