@@ -62,7 +62,7 @@ def calendar_duplicates(clean: DataFrame) -> DataFrame:
 #   nth_weekday  month, weekday (Mon=0), n        n-th such weekday; n = -1 is the last one
 #   easter       offset                           days from Western Easter Sunday
 #   observed     month, day                       Saturday -> Friday, Sunday -> Monday
-#   substitute   month, day, extra                Saturday/Sunday -> next Monday (+extra days)
+#   substitute   month, day, extra                Saturday -> Monday; Sunday -> Monday + extra days
 # Names are in English; several rules start in a given year (since).
 
 HOLIDAY_RULES = [
@@ -143,7 +143,7 @@ HOLIDAY_RULES = [
     ("UK", "Early May Bank Holiday", "nth_weekday", 5, 0, 1, 0, 0),
     ("UK", "Spring Bank Holiday", "nth_weekday", 5, 0, -1, 0, 0),
     ("UK", "Summer Bank Holiday", "nth_weekday", 8, 0, -1, 0, 0),
-    ("UK", "Christmas Day", "substitute", 12, 25, 0, 0, 0),
+    ("UK", "Christmas Day", "substitute", 12, 25, 1, 0, 0),
     ("UK", "Boxing Day", "substitute", 12, 26, 1, 0, 0),
     # Panama: national holidays.
     ("PA", "New Year", "fixed", 1, 1, 0, 0, 0),
@@ -212,7 +212,7 @@ def _rule_date(year: Column) -> Column:
         .when(kind == "observed", F.when(wd == 5, F.date_sub(fixed, 1)).when(wd == 6, F.date_add(fixed, 1)).otherwise(fixed))
         .when(
             kind == "substitute",
-            F.when(wd >= 5, F.date_add(fixed, (7 - wd) + n)).otherwise(fixed),
+            F.when(wd == 5, F.date_add(fixed, 2)).when(wd == 6, F.date_add(fixed, n + 1)).otherwise(fixed),
         )
     )
 

@@ -142,3 +142,23 @@ def test_changepoints_follow_row_positions(spark):
     expected = [(days[i] - days[0]).days / span for i in idx]
     assert stats["n_changepoints"] == s
     assert np.allclose(stats["cps"], expected)
+
+
+def test_route_fits_beat_a_sigma_profile(spark, sf0001):
+    """On real route series, no sigma on a wide grid (theta solved exactly) does better."""
+    from fundcast.plans import forecast as forecast_plans
+
+    feats, coef = forecast_plans.route_model(spark, sf0001)
+    hist = feats.where(~F.col("is_future")).toPandas()
+    for c in coef.collect():
+        pdf = hist[hist["route"] == c["route"]]
+        X, y, n_cp, n_weekly, names = model._design(pdf)
+        pen = solver.build_penalty(n_cp, n_weekly + len(names) + 1)
+        theta = np.concatenate([[c["m"], c["k"]], c["delta"], c["beta_weekly"],
+                                [c["beta_holiday"][n] for n in names], [c["beta_fin_mes"]]])
+        best = solver.objective(theta, c["sigma"], X, y, pen)
+        A0 = X.T @ X
+        for sigma in np.geomspace(c["sigma"] / 4, c["sigma"] * 4, 25):
+            s2 = sigma * sigma
+            th = solver._l1_quadratic(A0 + s2 * np.diag(pen.ridge), X.T @ y, pen.l1, s2 * pen.l1_weight, np.zeros(X.shape[1]))
+            assert solver.objective(th, sigma, X, y, pen) >= best - 1e-6 * abs(best)
