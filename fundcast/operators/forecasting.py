@@ -18,7 +18,11 @@ from fundcast.operators import backtest, features, model
 
 def forecast(series: DataFrame, keys: Sequence[str], calendar_by_key: DataFrame, calendar_keys: Sequence[str],
              horizon: int = config.HORIZON_DAYS, model_params: config.ModelParams = config.ModelParams()) -> DataFrame:
-    """Fit one model per series key and predict its history plus ``horizon`` days."""
+    """Fit one model per series key and predict its history plus ``horizon`` days.
+
+    ``series`` must hold one row per key and day; see ``series.require_unique_days``
+    for series supplied from outside.
+    """
     frame = features.future_frame(series, keys, horizon)
     feats = features.model_features(frame, keys, calendar_by_key, calendar_keys, model_params)
     coef = session.materialize(model.fit(feats, keys, model_params))

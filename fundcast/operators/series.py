@@ -133,3 +133,15 @@ def country_series(cube: DataFrame, providers: Sequence[str] = COUNTRY_PROVIDERS
 def repeated_days(series: DataFrame, keys: Sequence[str] = ("route",)) -> DataFrame:
     """Key-days that occur more than once; a caller-supplied series must return none."""
     return series.groupBy(*keys, "ds").count().where(F.col("count") > 1)
+
+
+def require_unique_days(series: DataFrame, keys: Sequence[str] = ("route",)) -> DataFrame:
+    """Return ``series`` unchanged, or raise when a key holds the same day twice.
+
+    Series built here are unique by construction; this guards series supplied by
+    callers before they are modelled. Only one offending row reaches the driver.
+    """
+    clash = repeated_days(series, keys).limit(1).collect()
+    if clash:
+        raise ValueError(f"repeated day in series: {clash[0].asDict()}")
+    return series

@@ -80,3 +80,13 @@ def test_unrouted_and_multi_route(spark):
     unrouted = series.unrouted_summary(routing.unrouted(df)).collect()
     assert [(r["des_transaction_type"], r["rows"]) for r in unrouted] == [("DEPOSIT", 1)]
     assert routing.fanout(df, registry.where(F.col("route_key") != "dlocal")).count() == 2
+
+
+def test_caller_series_must_have_unique_days(spark):
+    import pytest
+
+    ok = spark.createDataFrame([("a", D, 1.0), ("a", D + dt.timedelta(days=1), 2.0)], "route string, ds date, y double")
+    assert series.require_unique_days(ok) is ok
+    clash = ok.unionByName(spark.createDataFrame([("a", D, 3.0)], ok.schema))
+    with pytest.raises(ValueError, match="repeated day"):
+        series.require_unique_days(clash)
