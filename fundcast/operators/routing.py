@@ -153,29 +153,34 @@ def unrouted_combinations(extract: DataFrame) -> DataFrame:
 def multi_route_rows(extract: DataFrame, registry: DataFrame) -> DataFrame:
     """Transactions that feed two or more routes, with those routes in registry order.
 
-    Only rows already known to match several routes are exploded and shuffled by
-    transaction id; exact copies of a transaction collapse into one row.
+    Routes depend only on the routing attributes, so they are worked out once per
+    distinct attribute combination; rows reach that small table through a
+    null-safe equi-join (a null attribute is its own value) and are not exploded.
+    Only rows of multi-route combinations are shuffled by transaction id, where
+    exact copies of a transaction collapse into one row.
     """
     positions = registry.select(F.col("route_key").alias("route"), "position")
-    multi = extract.select("id_transaction", "ds", "amount_trx", matched_routes().alias("routes")).where(
-        F.size("routes") >= 2
+    combos = (
+        extract.select(*ROUTING_ATTRIBUTES).distinct()
+        .select(*ROUTING_ATTRIBUTES, F.explode(matched_routes()).alias("route"))
+        .join(F.broadcast(positions), "route")
+        .groupBy(*ROUTING_ATTRIBUTES)
+        .agg(F.array_sort(F.collect_list(F.struct("position", "route"))).alias("tagged"))
+        .where(F.size("tagged") >= 2)
+        .select(
+            *[F.col(a).alias(f"_{a}") for a in ROUTING_ATTRIBUTES],
+            F.transform("tagged", lambda t: t["route"]).alias("routes"),
+            F.size("tagged").cast("int").alias("n_routes"),
+        )
     )
-    exploded = multi.select("id_transaction", "ds", "amount_trx", F.explode("routes").alias("route")).join(
-        F.broadcast(positions), "route"
-    )
-    grouped = exploded.groupBy("id_transaction").agg(
+    same = [extract[a].eqNullSafe(combos[f"_{a}"]) for a in ROUTING_ATTRIBUTES]
+    matched = extract.join(combos, same).select("id_transaction", "ds", "amount_trx", "routes", "n_routes")
+    return matched.groupBy("id_transaction").agg(
         F.first("ds").alias("ds"),
         F.first("amount_trx").alias("amount_trx"),
-        F.array_sort(F.collect_set(F.struct("position", "route"))).alias("tagged"),
+        F.first("routes").alias("routes"),
+        F.first("n_routes").alias("n_routes"),
     )
-    return grouped.select(
-        "id_transaction",
-        "ds",
-        "amount_trx",
-        F.transform("tagged", lambda s: s["route"]).alias("routes"),
-        F.size("tagged").cast("int").alias("n_routes"),
-    ).where(F.col("n_routes") >= 2)
-
 
 
 def routed_day_totals(extract: DataFrame, registry: DataFrame | None = None, extra_keys: Sequence[str] = ()) -> DataFrame:
