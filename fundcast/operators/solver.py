@@ -114,6 +114,34 @@ def _l1_quadratic(A: np.ndarray, b: np.ndarray, l1: np.ndarray, mu: float, x0: n
     return x
 
 
+def _kkt_violation(A: np.ndarray, b: np.ndarray, l1: np.ndarray, mu: float, x: np.ndarray) -> float:
+    """Largest violation of the optimality conditions of the L1 problem."""
+    g = A @ x - b
+    free = ~l1
+    viol = np.abs(g[free]).max() if free.any() else 0.0
+    nz = l1 & (x != 0)
+    if nz.any():
+        viol = max(viol, np.abs(g[nz] + mu * np.sign(x[nz])).max())
+    zero = l1 & (x == 0)
+    if zero.any():
+        viol = max(viol, max(0.0, (np.abs(g[zero]) - mu).max()))
+    return float(viol)
+
+
+def _proximal_polish(A: np.ndarray, b: np.ndarray, l1: np.ndarray, mu: float, x: np.ndarray,
+                     iters: int = 20000) -> np.ndarray:
+    """Accelerated proximal gradient steps; used only when the active-set solve stalls."""
+    step = 1.0 / max(np.linalg.eigvalsh(A).max(), 1e-300)
+    y, t, prev = x.copy(), 1.0, x.copy()
+    for _ in range(iters):
+        z = y - step * (A @ y - b)
+        z[l1] = np.sign(z[l1]) * np.maximum(np.abs(z[l1]) - step * mu, 0.0)
+        t_next = (1 + np.sqrt(1 + 4 * t * t)) / 2
+        y = z + ((t - 1) / t_next) * (z - prev)
+        prev, t = z, t_next
+    return prev
+
+
 def _active_optimal(g, x, free, l1, mu, active, tol) -> bool:
     nz = l1 & active & (x != 0)
     ok_free = np.all(np.abs(g[free]) <= tol * 1e3) if free.any() else True
@@ -137,6 +165,9 @@ def fit_map(X: np.ndarray, y: np.ndarray, pen: Penalty, max_rounds: int = 500, r
     for _ in range(max_rounds):
         A = XtX + sigma2 * D
         theta = _l1_quadratic(A, Xty, pen.l1, sigma2 * pen.l1_weight, theta)
+        scale = max(1.0, float(np.abs(Xty).max()))
+        if _kkt_violation(A, Xty, pen.l1, sigma2 * pen.l1_weight, theta) > 1e-7 * scale:
+            theta = _proximal_polish(A, Xty, pen.l1, sigma2 * pen.l1_weight, theta)
         r = y - X @ theta
         rss = float(r @ r)
         c = pen.sigma_weight

@@ -162,3 +162,18 @@ def test_route_fits_beat_a_sigma_profile(spark, sf0001):
             s2 = sigma * sigma
             th = solver._l1_quadratic(A0 + s2 * np.diag(pen.ridge), X.T @ y, pen.l1, s2 * pen.l1_weight, np.zeros(X.shape[1]))
             assert solver.objective(th, sigma, X, y, pen) >= best - 1e-6 * abs(best)
+
+
+def test_solutions_meet_optimality_conditions():
+    rng = np.random.default_rng(11)
+    for n in (30, 90, 400):
+        s = min(25, int(0.8 * n) - 1)
+        t = np.linspace(0, 1, n)
+        cps = t[np.round(np.arange(1, s + 1) * (int(0.8 * n) - 1) / s).astype(int)]
+        X = np.column_stack([np.ones(n), t, np.maximum(t[:, None] - cps[None, :], 0), rng.normal(size=(n, 3))])
+        y = rng.normal(size=n).cumsum() / n
+        pen = solver.build_penalty(s, 3)
+        theta, sigma, _ = solver.fit_map(X, y, pen)
+        A = X.T @ X + sigma ** 2 * np.diag(pen.ridge)
+        b = X.T @ y
+        assert solver._kkt_violation(A, b, pen.l1, sigma ** 2 * pen.l1_weight, theta) <= 1e-6 * max(1.0, np.abs(b).max())
