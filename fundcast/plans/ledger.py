@@ -295,3 +295,45 @@ SELECT route, weekday, days, total, mean_y,
        CASE WHEN sum(CAST(total AS DOUBLE)) OVER (PARTITION BY route) <> 0
             THEN CAST(total AS DOUBLE) / sum(CAST(total AS DOUBLE)) OVER (PARTITION BY route) END AS share
 FROM per_day"""
+
+
+def route_amount_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: payout rows with a missing, zero or inflow (negative) amount, and the largest payout.
+
+    A check a planner runs before trusting a route's daily totals: missing amounts
+    count as 0, inflows (refund-like signs on payout rows) lower the day's need,
+    and a single huge payout dominates the noise estimate of the forecast.
+    The extract is aggregated per routing-attribute combination before routing.
+    """
+    ext = extract(spark, data_dir)
+    amount = F.col("amount_trx")
+    combos = ext.groupBy(*routing.ROUTING_ATTRIBUTES).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(amount.isNull(), 1)).alias("null_amount_rows"),
+        F.count(F.when(amount == 0, 1)).alias("zero_amount_rows"),
+        F.count(F.when(amount < 0, 1)).alias("inflow_rows"),
+        F.sum(F.when(amount < 0, amount)).alias("inflow_total"),
+        F.max(amount).alias("largest_payout"),
+    )
+    registry = tables.route_registry(spark, data_dir).select(F.col("route_key").alias("route"))
+    routed_combos = combos.select(F.explode(routing.matched_routes()).alias("route"), *combos.columns[5:]).join(
+        F.broadcast(registry), "route", "left_semi"
+    )
+    return routed_combos.groupBy("route").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("null_amount_rows").alias("null_amount_rows"),
+        F.sum("zero_amount_rows").alias("zero_amount_rows"),
+        F.sum("inflow_rows").alias("inflow_rows"),
+        F.coalesce(F.sum("inflow_total"), F.lit(0)).cast("decimal(28,2)").alias("inflow_total"),
+        F.max("largest_payout").alias("largest_payout"),
+    )
+
+
+ROUTE_AMOUNT_QUALITY_SQL = f"""WITH {FANOUT_CTE_SQL}
+SELECT route, count(*) AS rows,
+       count(*) FILTER (WHERE amount_trx IS NULL) AS null_amount_rows,
+       count(*) FILTER (WHERE amount_trx = 0) AS zero_amount_rows,
+       count(*) FILTER (WHERE amount_trx < 0) AS inflow_rows,
+       CAST(coalesce(sum(amount_trx) FILTER (WHERE amount_trx < 0), 0) AS DECIMAL(28,2)) AS inflow_total,
+       max(amount_trx) AS largest_payout
+FROM routed GROUP BY route"""

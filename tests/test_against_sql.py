@@ -20,6 +20,7 @@ CASES = {
     "late_arrivals": (ledger.late_arrivals, ledger.LATE_ARRIVALS_SQL),
     "report_row_budget": (ledger.report_row_budget, ledger.REPORT_ROW_BUDGET_SQL),
     "route_weekday_profile": (ledger.route_weekday_profile, ledger.ROUTE_WEEKDAY_PROFILE_SQL),
+    "route_amount_quality": (ledger.route_amount_quality, ledger.ROUTE_AMOUNT_QUALITY_SQL),
     "route_dlocal": (ledger.route_dlocal, ledger.ROUTE_ROWS_SQL["dlocal"]),
     "route_local_payment": (ledger.route_local_payment, ledger.ROUTE_ROWS_SQL["local_payment"]),
     "route_bamboo_peru_local": (ledger.route_bamboo_peru_local, ledger.ROUTE_ROWS_SQL["bamboo_peru_local"]),
@@ -47,7 +48,7 @@ CASES = {
 }
 
 # The copy of the tables with nulls, repeated rows and repeated keys.
-ODD_CASES = ["ledger_scan", "route_daily_series", "route_weekday_profile", "run_summary", "unrouted_payouts", "multi_route_rows",
+ODD_CASES = ["ledger_scan", "route_daily_series", "route_weekday_profile", "route_amount_quality", "run_summary", "unrouted_payouts", "multi_route_rows",
              "late_arrivals", "calendar_clean", "holiday_join", "ledger_csv_scan", "export_bad_rows",
              "daily_provider_country", "country_series", "backtest_standin_metrics", "funding_run"]
 
