@@ -107,6 +107,15 @@ def matched_routes(rules: Sequence[RouteRule] = ROUTE_RULES) -> Column:
     return F.filter(candidates, lambda k: k.isNotNull())
 
 
+def route_candidates(rules: Sequence[RouteRule] = ROUTE_RULES) -> Column:
+    """Array with each route's key where the row meets its rule and null elsewhere.
+
+    Exploding this plain array and dropping the nulls stays inside whole-stage
+    code generation, unlike filtering the array with a lambda.
+    """
+    return F.array(*[F.when(rule.predicate(), F.lit(rule.key)) for rule in rules])
+
+
 def route_rows(extract: DataFrame, key: str) -> DataFrame:
     """Extract rows of one route, with the extract's columns."""
     return extract.where(route_predicate(key))
@@ -119,12 +128,12 @@ def fanout(extract: DataFrame, registry: DataFrame | None = None, keep: Sequence
     configuration table and is broadcast).
     """
     out = extract.select(
-        F.explode(matched_routes()).alias("route"),
+        F.explode(route_candidates()).alias("route"),
         "id_transaction",
         "ds",
         "amount_trx",
         *keep,
-    )
+    ).where(F.col("route").isNotNull())
     if registry is not None:
         keys = registry.select(F.col("route_key").alias("route"))
         out = out.join(F.broadcast(keys), "route", "left_semi")
@@ -195,7 +204,9 @@ def routed_day_totals(extract: DataFrame, registry: DataFrame | None = None, ext
     combos = extract.groupBy("ds", *extra_keys, *ROUTING_ATTRIBUTES).agg(
         F.sum("amount_trx").alias("y"), F.count(F.lit(1)).alias("rows")
     )
-    routed_combos = combos.select(F.explode(matched_routes()).alias("route"), "ds", *extra_keys, "y", "rows")
+    routed_combos = combos.select(F.explode(route_candidates()).alias("route"), "ds", *extra_keys, "y", "rows").where(
+        F.col("route").isNotNull()
+    )
     if registry is not None:
         keys = registry.select(F.col("route_key").alias("route"))
         routed_combos = routed_combos.join(F.broadcast(keys), "route", "left_semi")
