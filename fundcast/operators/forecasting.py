@@ -24,7 +24,7 @@ def forecast(series: DataFrame, keys: Sequence[str], calendar_by_key: DataFrame,
     for series supplied from outside.
     """
     frame = features.future_frame(series, keys, horizon)
-    feats = features.model_features(frame, keys, calendar_by_key, calendar_keys, model_params)
+    feats = session.materialize(features.model_features(frame, keys, calendar_by_key, calendar_keys, model_params))
     coef = session.materialize(model.fit(feats, keys, model_params))
     return model.predict(feats, coef, keys, model_params)
 

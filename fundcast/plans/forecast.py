@@ -49,8 +49,12 @@ def route_features(spark: SparkSession, data_dir: str, params: config.PlanParams
 
 def route_model(spark: SparkSession, data_dir: str, params: config.PlanParams = config.PlanParams(),
                 daily: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Feature table and fitted coefficient table (checkpointed) of the routes."""
-    feats = route_features(spark, data_dir, params, daily)
+    """Feature table and fitted coefficient table of the routes, both checkpointed.
+
+    The features feed both the fit and the prediction; writing them once keeps
+    the feature plan from running twice.
+    """
+    feats = session.materialize(route_features(spark, data_dir, params, daily))
     coef = session.materialize(model.fit(feats, KEYS))
     return feats, coef
 
