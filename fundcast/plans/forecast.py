@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundcast import config, session
 from fundcast.functions import section_label
-from fundcast.operators import features, holidays, model, operational, series
+from fundcast.operators import features, holidays, model, operational
 from fundcast.plans import ledger as ledger_plans
 from fundcast.plans.ledger import FANOUT_CTE_SQL, MONTH_EDGE_SQL
 from fundcast.sources import calendars, tables

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from fundcast.plans import backtests, country, forecast, funding, incremental, ledger

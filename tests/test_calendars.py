@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from fundcast.operators import holidays
 from fundcast.sources import calendars, schemas

@@ -7,7 +7,6 @@ import datetime as dt
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from fundcast.operators import features, holidays, model, solver

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from fundcast.plans import sheet as sheet_plans
 from fundcast.sources import sheets, tables
@@ -166,3 +165,17 @@ def test_export_csv_round_trip(spark, sf0001, tmp_path):
     want = sorted(map(tuple, country.ledger_csv_scan(spark, sf0001).collect()), key=repr)
     got = sorted(map(tuple, again.collect()), key=repr)
     assert got == want
+
+
+def test_header_only_and_truncated_exports(spark, tmp_path):
+    header_only = "a,b\nc,d\nDate/Platform,Total\n"
+    truncated = "only one line"
+    parsed = sheets.parsed_exports(exports(spark, [("header_only", header_only), ("truncated", truncated)]))
+    got = {r["file_name"]: r["valid"] for r in sheets.validation(parsed).collect()}
+    assert got == {"header_only": True, "truncated": True}
+    assert sheets.records(parsed).count() == 0
+    target = str(tmp_path / "target")
+    spark.createDataFrame([(1, "2026-01-01")], "id bigint, date string").write.parquet(target)
+    result = sheet_plans.sync_sheet(exports(spark, [("header_only", header_only)]), target)
+    assert result.success and result.inserted == 0
+    assert spark.read.parquet(target).count() == 0
