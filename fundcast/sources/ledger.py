@@ -63,6 +63,20 @@ def cashout_extract(
     )
 
 
+def day_ranges(start: dt.date, as_of: dt.date, slices: int) -> list[tuple[dt.date, dt.date]]:
+    """Contiguous ``[lo, hi)`` day ranges covering ``[start, as_of)`` in at most ``slices`` parts."""
+    span = (as_of - start).days
+    if span <= 0:
+        return []
+    step = max(1, -(-span // max(1, slices)))
+    ranges, lo = [], start
+    while lo < as_of:
+        hi = min(as_of, lo + dt.timedelta(days=step))
+        ranges.append((lo, hi))
+        lo = hi
+    return ranges
+
+
 def read_ledger_jdbc(
     spark: SparkSession,
     url: str,
@@ -77,17 +91,11 @@ def read_ledger_jdbc(
     Each slice is one partition whose filter (window, payout flag) runs in the
     warehouse, so only the extract crosses the network.
     """
-    span = (as_of - start).days
-    step = max(1, -(-span // slices))
-    predicates = []
-    lo = start
-    while lo < as_of:
-        hi = min(as_of, lo + dt.timedelta(days=step))
-        predicates.append(
-            f"is_cashout = '1' AND dat_transaction >= TIMESTAMP '{lo} 00:00:00' "
-            f"AND dat_transaction < TIMESTAMP '{hi} 00:00:00'"
-        )
-        lo = hi
+    predicates = [
+        f"is_cashout = '1' AND dat_transaction >= TIMESTAMP '{lo} 00:00:00' "
+        f"AND dat_transaction < TIMESTAMP '{hi} 00:00:00'"
+        for lo, hi in day_ranges(start, as_of, slices)
+    ]
     frame = spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
     return cashout_extract(frame, start, as_of)
 

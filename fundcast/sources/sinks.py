@@ -54,3 +54,23 @@ def overwrite_table(frame: DataFrame, path: str) -> int:
     seen = Observation("written")
     frame.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(seen.get["rows"])
+
+
+def overwrite_jdbc_table(frame: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                         batch_size: int = 10_000) -> int:
+    """Replace the rows of a database table (truncate, keep its definition) and count them.
+
+    ``truncate`` keeps the table's grants and constraints; inserts go in batches
+    from every partition in parallel.
+    """
+    from pyspark.sql import Observation
+
+    seen = Observation("written")
+    (
+        frame.observe(seen, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
+        .option("truncate", "true")
+        .option("batchsize", str(batch_size))
+        .jdbc(url, table, properties=properties or {})
+    )
+    return int(seen.get["rows"])

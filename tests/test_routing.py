@@ -90,3 +90,15 @@ def test_caller_series_must_have_unique_days(spark):
     clash = ok.unionByName(spark.createDataFrame([("a", D, 3.0)], ok.schema))
     with pytest.raises(ValueError, match="repeated day"):
         series.require_unique_days(clash)
+
+
+def test_jdbc_day_ranges_tile_the_window():
+    from fundcast.sources.ledger import day_ranges
+
+    start, as_of = dt.date(2025, 1, 1), dt.date(2026, 2, 16)
+    for slices in (1, 7, 16, 500, 1000):
+        ranges = day_ranges(start, as_of, slices)
+        assert ranges[0][0] == start and ranges[-1][1] == as_of
+        assert all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
+        assert all(lo < hi for lo, hi in ranges) and len(ranges) <= slices
+    assert day_ranges(as_of, as_of, 4) == []
