@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -49,8 +49,6 @@ def overwrite_table(frame: DataFrame, path: str) -> int:
     The count comes from an observation on the write itself, so the frame is not
     computed twice.
     """
-    from pyspark.sql import Observation
-
     seen = Observation("written")
     frame.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(seen.get["rows"])
@@ -63,8 +61,6 @@ def overwrite_jdbc_table(frame: DataFrame, url: str, table: str, properties: dic
     ``truncate`` keeps the table's grants and constraints; inserts go in batches
     from every partition in parallel.
     """
-    from pyspark.sql import Observation
-
     seen = Observation("written")
     (
         frame.observe(seen, F.count(F.lit(1)).alias("rows"))
