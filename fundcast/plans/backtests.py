@@ -58,7 +58,7 @@ def route_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results in DuckDB SQL
 # ---------------------------------------------------------------------------
 
 _P = config.BacktestParams()

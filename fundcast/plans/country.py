@@ -115,7 +115,7 @@ def country_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results in DuckDB SQL
 # ---------------------------------------------------------------------------
 
 TYPED_EXPORT_CTE_SQL = r"""typed AS (

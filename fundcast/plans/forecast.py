@@ -181,7 +181,7 @@ def route_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results in DuckDB SQL
 # ---------------------------------------------------------------------------
 
 CLEAN_CALENDAR_CTE_SQL = """clean AS (

@@ -124,7 +124,7 @@ def coefficients_for(spark: SparkSession, data_dir: str, params: config.PlanPara
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the run's per-route outcome does not depend on the model.
+# The same result in DuckDB SQL: the run's per-route outcome does not depend on the model.
 # ---------------------------------------------------------------------------
 
 FUNDING_RUN_SQL = f"""WITH {FANOUT_CTE_SQL},

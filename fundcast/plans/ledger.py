@@ -16,7 +16,7 @@ from fundcast.sources import ledger as ledger_source
 from fundcast.sources import tables
 
 # ---------------------------------------------------------------------------
-# Reference SQL fragments (DuckDB dialect)
+# The same results in DuckDB SQL (shared fragments first)
 # ---------------------------------------------------------------------------
 
 EXTRACT_SQL = f"""

@@ -17,7 +17,7 @@ SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[Health
 JS_SPACE = " \t\n\r\x0b\x0c  ﻿"
 
 
-def reference_clean_number(text):
+def plain_clean_number(text):
     if text is None:
         return None
     cleaned = text.replace(",", "").strip(JS_SPACE)
@@ -26,7 +26,7 @@ def reference_clean_number(text):
     return float(cleaned)
 
 
-def reference_timestamp(text):
+def plain_timestamp(text):
     if text is None:
         return None
     m = re.fullmatch(r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(\.\d+)?", text)
@@ -50,18 +50,18 @@ stamps = st.one_of(
 
 @SETTINGS
 @given(st.lists(cells, min_size=1, max_size=60))
-def test_clean_number_matches_reference(spark, values):
+def test_clean_number_matches_plain_version(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = [r[0] for r in df.orderBy("i").select(clean_number(F.col("v"))).collect()]
-    assert got == [reference_clean_number(v) for v in values]
+    assert got == [plain_clean_number(v) for v in values]
 
 
 @SETTINGS
 @given(st.lists(stamps, min_size=1, max_size=60))
-def test_export_timestamp_matches_reference(spark, values):
+def test_export_timestamp_matches_plain_version(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = [r[0] for r in df.orderBy("i").select(parse_export_timestamp(F.col("v"))).collect()]
-    assert got == [reference_timestamp(v) for v in values]
+    assert got == [plain_timestamp(v) for v in values]
 
 
 @SETTINGS

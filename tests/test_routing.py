@@ -15,6 +15,7 @@ D = dt.date(2025, 3, 3)
 
 
 def extract(spark, rows):
+    """Extract rows made up for these tests."""
     return spark.createDataFrame(rows, COLUMNS)
 
 

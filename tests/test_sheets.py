@@ -30,7 +30,7 @@ def exports(spark, named_contents):
 
 
 def brute_force_parse(content: str):
-    """Reference parser: two preamble lines cut on LF, records on the file's line end."""
+    """Plain character-by-character parser: preamble cut on LF, records on the file's line end."""
     body = "\n".join(content.split("\n")[2:])
     nl = "\r\n" if "\r\n" in body else "\n"
     records, fields, field, i, n = [], [], "", 0, len(body)
