@@ -39,7 +39,11 @@ def country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(series, ds, holidays)`` from the Colombian calendar."""
-    clean = calendars.clean_calendar(tables.holiday_calendar(spark, data_dir))
+    if session.path_exists(spark, tables.table_path(data_dir, "holiday_calendar")):
+        clean = calendars.clean_calendar(tables.holiday_calendar(spark, data_dir))
+    else:
+        years = calendars.years_covering(country_daily(spark, data_dir), "ds", PARAMS.horizon * 2)
+        clean = calendars.clean_calendar(calendars.default_calendar(spark, years))
     countries = spark.createDataFrame([(COUNTRY_SERIES, [COUNTRY_CALENDAR])], "series string, countries array<string>")
     return holidays.key_calendar(countries, clean, KEYS)
 

@@ -32,7 +32,15 @@ def forecast_frame(spark: SparkSession, data_dir: str, params: config.PlanParams
 
 
 def clean_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendars.clean_calendar(tables.holiday_calendar(spark, data_dir))
+    """The holiday table of ``data_dir`` cleaned, or the rule-based calendar when there is none.
+
+    The rule-based calendar covers the years of the ledger extract plus the
+    forecast horizon.
+    """
+    if session.path_exists(spark, tables.table_path(data_dir, "holiday_calendar")):
+        return calendars.clean_calendar(tables.holiday_calendar(spark, data_dir))
+    years = calendars.years_covering(ledger_plans.extract(spark, data_dir), "ds", config.HORIZON_DAYS * 2)
+    return calendars.clean_calendar(calendars.default_calendar(spark, years))
 
 
 def route_calendar(spark: SparkSession, data_dir: str, mode: str = "last") -> DataFrame:

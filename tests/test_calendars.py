@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 
 from fundcast.operators import holidays
@@ -64,3 +66,19 @@ def test_uk_substitute_days_around_christmas(spark):
     assert cal[("Christmas Day", 2022)] == dt.date(2022, 12, 27)   # Sunday, Monday taken by Boxing Day
     assert cal[("Boxing Day", 2022)] == dt.date(2022, 12, 26)
     assert cal[("New Year", 2022)] == dt.date(2022, 1, 3)          # Saturday
+
+
+def test_plan_without_holiday_table_uses_rules(spark, sf0001, tmp_path):
+    from fundcast.plans import forecast as forecast_plans
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("wallet_transaction", "route_registry"):
+        src = os.path.join(sf0001, f"{name}.parquet")
+        copy = shutil.copytree if os.path.isdir(src) else shutil.copy
+        copy(src, folder / f"{name}.parquet")
+    cal = forecast_plans.clean_calendar(spark, str(folder))
+    countries = {r["country"] for r in cal.select("country").distinct().collect()}
+    assert countries == {"CO", "MX", "US", "BR", "PE", "UK", "PA"}
+    joined = forecast_plans.holiday_join(spark, str(folder))
+    assert joined.where("size(holidays) > 0").count() > 0
