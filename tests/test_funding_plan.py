@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fundcast import config
@@ -37,11 +38,13 @@ def brute_force_report(feats, coef, as_of, report_days=14):
     return out
 
 
-def test_plan_matches_recomputation(spark, sf0001):
-    params = config.PlanParams()
+@pytest.mark.parametrize("mode", ["last", "all"])
+def test_plan_matches_recomputation(spark, sf0001, mode):
+    params = config.PlanParams(holiday_mode=mode)
     feats, coef = forecast_plans.route_model(spark, sf0001, params)
     expected = brute_force_report(feats.collect(), coef.collect(), params.as_of)
-    report = funding.funding_plan(spark, sf0001).collect()
+    job = funding.funding_plan if mode == "last" else funding.funding_plan_all_holidays
+    report = job(spark, sf0001).collect()
     got = {(r["route"], r["fecha"]): (r["prediccion"], r["escenario_alto"]) for r in report}
     assert set(got) == set(expected)
     for key, (yhat, upper) in expected.items():
