@@ -27,7 +27,7 @@ def route_split(spark: SparkSession, data_dir: str, materialized: bool = False)
 
 
 def route_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = route_split(spark, data_dir, materialized=True)
+    split = session.materialize(route_split(spark, data_dir, materialized=True))
     calendar = forecast_plans.route_calendar(spark, data_dir, "last")
     return forecasting.model_backtest(split, KEYS, calendar, KEYS)
 

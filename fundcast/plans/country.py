@@ -54,7 +54,7 @@ def country_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = backtest.backtest_split(country_daily(spark, data_dir), KEYS)
+    split = session.materialize(backtest.backtest_split(country_daily(spark, data_dir), KEYS))
     return forecasting.model_backtest(split, KEYS, country_calendar(spark, data_dir), KEYS)
 
 
