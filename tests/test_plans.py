@@ -33,3 +33,15 @@ def test_routing_runs_on_pre_aggregated_rows(spark, sf0001):
     generate = text.index("Generate")
     assert text.index("HashAggregate", generate) > generate   # partial aggregation below the fan-out
     assert "partial_sum" in text[generate:]
+
+
+def test_only_model_columns_cross_to_python(spark, sf0001):
+    from fundcast.operators import model
+
+    feats = forecast.route_features(spark, sf0001, daily=ledger.route_series(spark, sf0001))
+    text = plan_text(model.fit(feats, ["route"]))
+    line = next(l for l in text.split("\n") if "FlatMapGroupsInPandas" in l)
+    for column in ("route", "ds", "t", "hinges", "weekly", "holidays", "fin_mes", "y_scaled"):
+        assert column in line
+    for column in ("is_future", "y_scale", "n_changepoints", "amount_trx"):
+        assert f"{column}#" not in line.split("fit_one")[-1]
