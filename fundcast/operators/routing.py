@@ -101,12 +101,6 @@ def route_predicate(key: str) -> Column:
     return RULES_BY_KEY[key].predicate()
 
 
-def matched_routes(rules: Sequence[RouteRule] = ROUTE_RULES) -> Column:
-    """Array of the keys of every route the row meets, in rule order."""
-    candidates = F.array(*[F.when(rule.predicate(), F.lit(rule.key)) for rule in rules])
-    return F.filter(candidates, lambda k: k.isNotNull())
-
-
 def route_candidates(rules: Sequence[RouteRule] = ROUTE_RULES) -> Column:
     """Array with each route's key where the row meets its rule and null elsewhere.
 
@@ -116,6 +110,11 @@ def route_candidates(rules: Sequence[RouteRule] = ROUTE_RULES) -> Column:
     return F.array(*[F.when(rule.predicate(), F.lit(rule.key)) for rule in rules])
 
 
+def matched_routes(rules: Sequence[RouteRule] = ROUTE_RULES) -> Column:
+    """Array of the keys of every route the row meets, in rule order."""
+    return F.filter(route_candidates(rules), lambda k: k.isNotNull())
+
+
 def route_rows(extract: DataFrame, key: str) -> DataFrame:
     """Extract rows of one route, with the extract's columns."""
     return extract.where(route_predicate(key))
