@@ -34,8 +34,12 @@ def text_rows(docs: DataFrame, buckets: int, key: str, text: str) -> DataFrame:
     )
 
 
-def packed(bucket: np.ndarray, columns: dict[str, np.ndarray], **fixed: int) -> Iterator[pa.RecordBatch]:
-    """The records of each bucket as one row; ``fixed`` columns have one value in all rows."""
+def packed(bucket: np.ndarray, columns: dict[str, np.ndarray], planes: bool = False, **fixed: int) -> Iterator[pa.RecordBatch]:
+    """The records of each bucket as one row; ``fixed`` columns have one value in all rows.
+
+    With ``planes`` the first bytes of all numbers come first, then the second bytes and so on, so
+    that shuffle compression removes the zeros of small numbers.
+    """
     if not len(bucket):
         return
     order = np.argsort(bucket, kind="stable")
@@ -46,12 +50,19 @@ def packed(bucket: np.ndarray, columns: dict[str, np.ndarray], **fixed: int) ->
     out |= {k: pa.array(np.full(len(cut), v), pa.int32()) for k, v in fixed.items()}
     for name, values in columns.items():
         values = values[order]
-        out[name] = pa.array([values[a:b].tobytes() for a, b in zip(cut, ends)], pa.binary())
+        if planes and values.ndim == 1:
+            values = values.view(np.uint8).reshape(len(values), -1)
+            out[name] = pa.array([values[a:b].T.tobytes() for a, b in zip(cut, ends)], pa.binary())
+        else:
+            out[name] = pa.array([values[a:b].tobytes() for a, b in zip(cut, ends)], pa.binary())
     yield pa.RecordBatch.from_pydict(out)
 
 
-def unpacked(table: pa.Table, kinds: dict[str, str]) -> list[np.ndarray]:
+def unpacked(table: pa.Table, kinds: dict[str, str], planes: bool = False) -> list[np.ndarray]:
     """The records of all rows of a table, as one array for each column."""
+    if planes:
+        rows = lambda name, kind: (np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T for x in table.column(name).to_pylist())
+        return [np.concatenate([np.zeros((0, np.dtype(k).itemsize), np.uint8), *rows(n, k)]).view(k).ravel() for n, k in kinds.items()]
     return [np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in kinds.items()]
 
 

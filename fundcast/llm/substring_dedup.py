@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 from fundcast.llm.buckets import bucket_count, order_by, packed, text_rows, unpacked
 from fundcast.llm.rolling import Ranges, byte_slices, joined_bytes, mixed
 
-GRAM = 24
+GRAM = 40
 PLACE = np.uint64((1 << 31) - 1)
 #: Documents from which the splitters are drawn.
 SPLITTER_DOCS = 3000
 #: What a row carries: blocks or strings to compare, spans that go, or blocks to look at string by string.
 COMPARE, REMOVE, REFINE = 0, 1, 2
-ROWS = "bucket int, kind int, one binary, two binary, doc binary, start binary, end binary"
-KINDS = {"one": "<u8", "two": "<u8", "doc": "<i8", "start": "<i4", "end": "<i4"}
+ROWS = "bucket int, kind int, one binary, two binary, doc binary, start binary, size binary"
+KINDS = {"one": "<u8", "two": "<u8", "doc": "<i8", "start": "<i4", "size": "<i4"}
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string, removed array<struct<start:long,end:long>>"
 
 
@@ -96,8 +96,8 @@ def _spans(kind: int, buckets: int, doc: np.ndarray, start: np.ndarray, end: np.
     """Rows that bring spans back to their documents."""
     if kind == REMOVE:
         doc, start, end = merged(doc, start, end)
-    none = np.zeros((len(doc), 0), np.uint8)
-    yield from packed(np.mod(doc, buckets), {"one": none, "two": none, "doc": doc.astype("<i8"), "start": start.astype("<i4"), "end": end.astype("<i4")}, kind=kind)
+    none = np.zeros((len(doc), 0), np.uint8)  # these rows carry no tokens
+    yield from packed(np.mod(doc, buckets), {"one": none, "two": none, "doc": doc.astype("<i8"), "start": start.astype("<i4"), "size": (end - start).astype("<i4")}, planes=True, kind=kind)
 
 
 def _compare(home: np.ndarray, buckets: int, one: np.ndarray, two: np.ndarray, doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -105,8 +105,8 @@ def _compare(home: np.ndarray, buckets: int, one: np.ndarray, two: np.ndarray, d
     order, again, new = repeats(one, two, doc, start)
     gone, keep = order[again], order[new]
     yield from _spans(REMOVE, buckets, doc[gone], start[gone], end[gone])
-    columns = {"one": one, "two": two, "doc": doc.astype("<i8"), "start": start.astype("<i4"), "end": end.astype("<i4")}
-    yield from packed(home[keep], {k: v[keep] for k, v in columns.items()}, kind=COMPARE)
+    columns = {"one": one, "two": two, "doc": doc.astype("<i8"), "start": start.astype("<i4"), "size": (end - start).astype("<i4")}
+    yield from packed(home[keep], {k: v[keep] for k, v in columns.items()}, planes=True, kind=COMPARE)
 
 
 def _sort_key(one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -140,7 +140,7 @@ def repeated_spans(texts: DataFrame, buckets: int, length: int, docs: int) -> Da
         table = table.filter(pa.compute.equal(table.column("kind"), COMPARE))
         if table.num_rows:
             here = table.column("bucket")[0].as_py()
-            one, two, doc, start, end = unpacked(table, KINDS)
+            one, two, doc, start, end = _records(table)
             order, again, new = repeats(one, two, doc, start)
             found += _spans(REMOVE, buckets, doc[order[again]], start[order[again]], end[order[again]])
             lead = one[order[new]]  # suffixes that differ: those that share the first token are looked at more closely
@@ -157,9 +157,9 @@ def repeated_spans(texts: DataFrame, buckets: int, length: int, docs: int) -> Da
         spans = spans.filter(pa.compute.equal(spans.column("kind"), REFINE))
         if not spans.num_rows or not docs.num_rows:
             return pa.Table.from_batches(found, schema=SCHEMA)
-        _, _, doc, start, end = unpacked(spans, KINDS)
+        _, _, doc, start, end = _records(spans)
         order = np.argsort(doc, kind="stable")
-        doc, start, end = doc[order], start[order].astype(np.int64), end[order].astype(np.int64)
+        doc, start, end = doc[order], start[order], end[order]
         for batch in docs.to_batches():
             for part in byte_slices(batch, "text"):
                 data, offsets = joined_bytes(part.column("text"))
@@ -181,7 +181,7 @@ def repeated_spans(texts: DataFrame, buckets: int, length: int, docs: int) -> Da
     def sort_strings(table: pa.Table) -> pa.Table:
         found = _passed_on(table)
         table = table.filter(pa.compute.equal(table.column("kind"), COMPARE))
-        one, two, doc, start, end = unpacked(table, KINDS)
+        one, two, doc, start, end = _records(table)
         order, again, _ = repeats(one, two, doc, start)
         found += _spans(REMOVE, buckets, doc[order[again]], start[order[again]], end[order[again]])
         return pa.Table.from_batches(found, schema=SCHEMA)
@@ -191,6 +191,12 @@ def repeated_spans(texts: DataFrame, buckets: int, length: int, docs: int) -> Da
     return near.groupBy("bucket").applyInArrow(sort_strings, ROWS)
 
 
+def _records(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Both tokens, document, start and end of all records of a table."""
+    one, two, doc, start, size = unpacked(table, KINDS, planes=True)
+    return one, two, doc, start.astype(np.int64), start.astype(np.int64) + size
+
+
 SCHEMA = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), *((n, pa.binary()) for n in KINDS)])
 
 
@@ -213,7 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     spans = repeated_spans(texts, buckets, length, docs.count())
 
     def cut(docs: pa.Table, spans: pa.Table) -> pa.Table:
-        _, _, doc, start, end = unpacked(spans, KINDS)
+        _, _, doc, start, end = _records(spans)
         doc, start, end = merged(doc, start, end)
         rows = []
         for batch in docs.to_batches():
