@@ -10,6 +10,8 @@ compared by the levels that still peel, scaled up.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,13 @@ CHECK_BITS = 20
 RELATED = 0.2
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _table(entries: list[tuple[int, int]]) -> Column:
-    return F.array(*(F.struct(F.lit(mask).cast("long").alias("mask"), F.lit(value).cast("long").alias("value")) for mask, value in entries))
+    return F.expr("array(" + ",".join(f"named_struct('mask',{mask}L,'value',{value}L)" for mask, value in entries) + ")")
 
 
 def _cells(width: int) -> Column:
@@ -63,7 +70,7 @@ def sketch(found: Column, width: int = SMALL) -> Column:
     """The tables of all levels; ``found`` is a column of digests."""
     cell = lambda own, place: F.aggregate(own, F.lit(0).cast("long"), lambda sum_, d: F.when(_in(d, place), sum_.bitwiseXOR(d)).otherwise(sum_))
     table = lambda own: F.transform(_cells(width), lambda place: cell(own, place))
-    return F.transform(_levels(), lambda level: F.transform(F.array(F.filter(found, lambda d: _in(d, level))), table)[0])
+    return F.transform(_levels(), lambda level: _once(F.filter(found, lambda d: _in(d, level)), table))
 
 
 def peeled(one: Column, two: Column, width: int = SMALL) -> Column:
@@ -76,13 +83,16 @@ def peeled(one: Column, two: Column, width: int = SMALL) -> Column:
 
     def step(state: Column, _: Column) -> Column:
         next_ = lambda s: F.when(F.size(s) == 0, state).otherwise(F.struct(without(state["cells"], s).alias("cells"), (state["found"] + F.size(s)).alias("found")))
-        return F.transform(F.array(F.array_distinct(F.filter(state["cells"], _sound))), next_)[0]
+        return _once(F.array_distinct(F.filter(state["cells"], _sound)), next_)
 
-    def level(a: Column, b: Column) -> Column:
-        start = F.struct(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)).alias("cells"), F.lit(0).alias("found"))
+    def peel(cells: Column) -> Column:
+        start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
         empty = lambda state: F.when(F.forall(state["cells"], lambda c: c == 0), state["found"])
         return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, empty)
 
+    def level(a: Column, b: Column) -> Column:
+        return F.when(a == b, 0).otherwise(peel(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))))
+
     return F.zip_with(one, two, level)
 
 
@@ -105,7 +115,8 @@ def as_text(count: Column, tables: Column) -> Column:
 def _likeness(one: str, two: str, differ: Column) -> Column:
     """Shared passages over all passages of both, from the sizes and the number that differs."""
     both = F.size(one) + F.size(two)
-    return F.when(both == 0, 1.0).otherwise(F.greatest(F.lit(0.0), F.coalesce((both - differ) / (both + differ), F.lit(0.0))))
+    share = lambda n: F.greatest(F.lit(0.0), F.coalesce((both - n) / (both + n), F.lit(0.0)))
+    return F.when(both == 0, 1.0).otherwise(_once(differ, share))
 
 
 def fingerprinted(docs: DataFrame, versions: list[str]) -> DataFrame:
@@ -125,7 +136,7 @@ def fingerprinted(docs: DataFrame, versions: list[str]) -> DataFrame:
     def second(v: str) -> Column:
         again = peeled(sketch(F.col(first), LARGE), sketch(F.col(f"{v}_found"), LARGE), LARGE)
         full = F.exists(f"{v}_levels", lambda n: n.isNull()) & (F.col(f"{v}_first") >= RELATED)
-        return F.when(full, _likeness(first, f"{v}_found", differences(again))).otherwise(F.col(f"{v}_first"))
+        return F.when(full, _likeness(first, f"{v}_found", _once(again, differences))).otherwise(F.col(f"{v}_first"))
 
     return rows.select(
         *rest, *(as_text(F.size(f"{v}_found"), F.col(f"{v}_tables")).alias(f"{v}_print") for v in versions),

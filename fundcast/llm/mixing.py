@@ -27,7 +27,7 @@ from fundcast.session import materialize
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents that one task balances at once.
-GROUP = 20_000
+GROUP = 4_000
 #: Documents of a source that are rounded last.
 LANDING = 12
 
