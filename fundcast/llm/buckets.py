@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: UTF-8 bytes of text for each bucket.
-BUCKET_BYTES = 12_000_000
+BUCKET_BYTES = 8_000_000
 
 
 def bucket_count(docs: DataFrame, text: str) -> int:

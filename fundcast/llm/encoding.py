@@ -16,7 +16,7 @@ import pyarrow as pa
 from fundcast.llm.rolling import Ranges, joined_bytes
 
 #: Words kept per Python worker (about 200 bytes each); a full table starts anew.
-MAX_WORDS = 1_500_000
+MAX_WORDS = 1_000_000
 #: Longer words are encoded each time they occur.
 LONGEST_KEPT = 64
 SPACE = np.zeros(256, bool)

@@ -64,7 +64,7 @@ def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, ends - ends[0]
 
 
-def byte_slices(batch: pa.RecordBatch, column: str, most: int = 1 << 21):
+def byte_slices(batch: pa.RecordBatch, column: str, most: int = 1 << 19):
     """Parts of a batch whose texts hold at most ``most`` bytes together, or one longer text."""
     where = batch.schema.get_field_index(column)
     lengths = np.diff(joined_bytes(batch.column(where))[1])
