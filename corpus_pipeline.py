@@ -30,17 +30,17 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the strings of 100 bytes that an earlier one has."""
+    """All documents, without the strings of 100 bytes that an earlier one has; one without an id stays as it is."""
     kept = remove_repeats(docs).select("doc_id", F.col("kept").alias("text")).dropDuplicates(["doc_id"])
     rows = docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-    return rows.select(docs.columns)
+    return rows.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
+    """Each document as often as the mix of sources takes it; one without an id can't be chosen."""
     copies = mix(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    rows = docs.join(copies, "doc_id")
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    row = F.struct(*(docs[c] for c in docs.columns))  # its columns may have any names
+    return docs.join(copies, "doc_id").select(F.explode(F.array_repeat(row, copies["copies"].cast("int"))).alias("row")).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
