@@ -113,9 +113,10 @@ def as_text(count: Column, tables: Column) -> Column:
 
 
 def _likeness(one: str, two: str, differ: Column) -> Column:
-    """Shared passages over all passages of both, from the sizes and the number that differs."""
-    both = F.size(one) + F.size(two)
-    share = lambda n: F.greatest(F.lit(0.0), F.coalesce((both - n) / (both + n), F.lit(0.0)))
+    """Shared passages over all passages of both, from the sizes and the number that differs, at least as many as one has more."""
+    both, more = F.size(one) + F.size(two), F.abs(F.size(one) - F.size(two))
+    rest = lambda n: F.greatest(F.lit(0.0), (both - F.greatest(n, more)) / (both + F.greatest(n, more)))
+    share = lambda n: F.when(n.isNull(), 0.0).otherwise(rest(n))
     return F.when(both == 0, 1.0).otherwise(_once(differ, share))
 
 
