@@ -8,7 +8,7 @@ from fundcast.functions.dates import (
     parse_export_timestamp,
     weekday_number,
 )
-from fundcast.functions.numbers import clean_number, format_amount, parse_plain_decimal, round_half_even
+from fundcast.functions.numbers import clean_number, format_amount, parse_plain_decimal
 from fundcast.functions.text import clean_text, section_label, strip_edge_space
 
 __all__ = [
@@ -21,7 +21,6 @@ __all__ = [
     "month_edge_flag",
     "parse_export_timestamp",
     "parse_plain_decimal",
-    "round_half_even",
     "section_label",
     "strip_edge_space",
     "weekday_number",

@@ -33,10 +33,6 @@ def clean_number(text: Column) -> Column:
     return F.when(cleaned.rlike(DECIMAL_WITH_EXPONENT_PATTERN), cleaned.try_cast("double"))
 
 
-def round_half_even(x: Column, digits: int = 0) -> Column:
-    return F.bround(x, digits)
-
-
 def format_amount(x: Column, width: int = 15) -> Column:
     """Whole-unit amount with thousands separators, right-aligned to ``width``.
 

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from fundcast.sources.calendars import normalise_country
 
-
+#: Calendar of a route that lists none.
+DEFAULT_COUNTRY = "CO"
 
 def route_countries(registry: DataFrame, mode: str = "last") -> DataFrame:
     """``(route, country, countries)``: the effective calendar and all applied ones."""
-    codes = F.transform("holiday_countries", normalise_country)
+    listed = F.transform(F.filter("holiday_countries", lambda c: c.isNotNull()), normalise_country)
+    codes = F.when(F.size(listed) > 0, listed).otherwise(F.array(F.lit(DEFAULT_COUNTRY)))
     last = F.element_at(codes, -1)
     if mode == "last":
         countries = F.array(last)

@@ -3,8 +3,7 @@
 * :func:`fit` groups the history rows of the feature table by series key and
   solves each series in a Python worker (``applyInPandas``), one row per
   observed day in, one coefficient row out. All series fit in parallel.
-* :func:`predict` joins the coefficient table (one row per series, broadcast
-  after a row-count check)
+* :func:`predict` joins the coefficient table (one row per series)
   to every feature row and evaluates the mean, its components and the 80% band
   with native array expressions, so prediction stays in the JVM.
 
@@ -24,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundcast import config
-from fundcast.operators import joins, solver
+from fundcast.operators import solver
 
 COEFFICIENT_FIELDS = [
+    T.StructField("y_scale", T.DoubleType()),
     T.StructField("k", T.DoubleType()),
     T.StructField("m", T.DoubleType()),
     T.StructField("delta", T.ArrayType(T.DoubleType())),
@@ -36,7 +36,7 @@ COEFFICIENT_FIELDS = [
     T.StructField("sigma", T.DoubleType()),
 ]
 
-FIT_INPUT = ["t", "hinges", "weekly", "holidays", "fin_mes", "y_scaled"]
+FIT_INPUT = ["y_scale", "t", "hinges", "weekly", "holidays", "fin_mes", "y_scaled"]
 
 
 def _design(pdf: pd.DataFrame):
@@ -74,6 +74,7 @@ def _fit_group(keys: Sequence[str], model: config.ModelParams):
         at = 2 + n_cp
         out = {key: [pdf[key].iloc[0]] for key in keys}
         out.update(
+            y_scale=[float(pdf["y_scale"].iloc[0])],
             m=[float(theta[0])],
             k=[float(theta[1])],
             delta=[[float(v) for v in theta[2:at]]],
@@ -97,11 +98,7 @@ def fit(features: DataFrame, keys: Sequence[str], model: config.ModelParams = co
     key_fields = [features.schema[key] for key in keys]
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields] + COEFFICIENT_FIELDS)
     history = features.where(~F.col("is_future")).select(*keys, "ds", *FIT_INPUT)
-    fitted = history.groupBy(*keys).applyInPandas(_fit_group(list(keys), model), schema)
-    scales = features.select(*keys, "y_scale").distinct()
-    return fitted.join(scales, list(keys)).select(
-        *keys, "y_scale", "k", "m", "delta", "beta_weekly", "beta_holiday", "beta_fin_mes", "sigma"
-    )
+    return history.groupBy(*keys).applyInPandas(_fit_group(list(keys), model), schema)
 
 
 def _dot(values: str, weights: str) -> Column:
@@ -117,7 +114,7 @@ def predict(features: DataFrame, coefficients: DataFrame, keys: Sequence[str],
     = yhat``. A holiday name absent from the series' history adds nothing.
     """
     coef = coefficients.drop("y_scale")
-    rows = joins.join_checked(features, coef, keys)
+    rows = features.join(coef, list(keys))
     scale = F.col("y_scale")
     trend = F.col("m") + F.col("k") * F.col("t") + _dot("hinges", "delta")
     weekly = _dot("weekly", "beta_weekly")

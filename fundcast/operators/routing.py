@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ def route_candidates(rules: Sequence[RouteRule] = ROUTE_RULES) -> Column:
     Exploding this plain array and dropping the nulls stays inside whole-stage
     code generation, unlike filtering the array with a lambda.
     """
-    return F.array(*[F.when(rule.predicate(), F.lit(rule.key)) for rule in rules])
+    return F.array(*[F.when(rule.predicate(), F.lit(rule.key)) for rule in rules]).cast("array<string>")
 
 
 def matched_routes(rules: Sequence[RouteRule] = ROUTE_RULES) -> Column:
@@ -120,28 +121,29 @@ def route_rows(extract: DataFrame, key: str) -> DataFrame:
     return extract.where(route_predicate(key))
 
 
-def fanout(extract: DataFrame, registry: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per (extract row, matching route); unmatched rows vanish.
+def registered_rules(registry: DataFrame, rules: Sequence[RouteRule] = ROUTE_RULES) -> list[RouteRule]:
+    """The rules of the registered routes, in registry order; a route without a rule is an error.
 
-    When a registry is given, only its routes are kept (the registry is a small
-    configuration table and is broadcast).
+    The registry is configuration, one row per route, so its keys are read by the driver.
     """
-    out = extract.select(
-        F.explode(route_candidates()).alias("route"),
-        "id_transaction",
-        "ds",
-        "amount_trx",
-        *keep,
-    ).where(F.col("route").isNotNull())
-    if registry is not None:
-        keys = registry.select(F.col("route_key").alias("route"))
-        out = out.join(F.broadcast(keys), "route", "left_semi")
-    return out
+    by_key = {rule.key: rule for rule in rules}
+    keys = [r["route_key"] for r in registry.select("position", "route_key").distinct().orderBy("position", "route_key").collect()]
+    if missing := [key for key in keys if key not in by_key]:
+        raise ValueError(f"no rule for route {', '.join(map(str, missing))}")
+    return [by_key[key] for key in keys]
 
 
-def unrouted(extract: DataFrame) -> DataFrame:
-    """Extract rows that no route covers."""
-    return extract.where(F.size(matched_routes()) == 0)
+def fanout(extract: DataFrame, registry: DataFrame | None = None, keep: Sequence[str] = (),
+           rules: Sequence[RouteRule] = ROUTE_RULES) -> DataFrame:
+    """One row per (extract row, matching route); unmatched rows vanish.
+
+    When a registry is given, only its routes are kept.
+    """
+    if registry is not None:
+        rules = registered_rules(registry, rules)
+    return extract.select(
+        F.explode(route_candidates(rules)).alias("route"), "id_transaction", "ds", "amount_trx", *keep,
+    ).where(F.col("route").isNotNull())
 
 
 def unrouted_combinations(extract: DataFrame) -> DataFrame:
@@ -158,40 +160,23 @@ def unrouted_combinations(extract: DataFrame) -> DataFrame:
     )
 
 
-def multi_route_rows(extract: DataFrame, registry: DataFrame) -> DataFrame:
+def multi_route_rows(extract: DataFrame, registry: DataFrame, rules: Sequence[RouteRule] = ROUTE_RULES) -> DataFrame:
     """Transactions that feed two or more routes, with those routes in registry order.
 
-    Routes depend only on the routing attributes, so they are worked out once per
-    distinct attribute combination; rows reach that small table through a
-    null-safe equi-join (a null attribute is its own value) and are not exploded.
-    Only rows of multi-route combinations are shuffled by transaction id, where
-    exact copies of a transaction collapse into one row.
+    Matching rules are counted while the ledger is scanned, so only rows of several routes
+    are shuffled by transaction id, where exact copies of a transaction collapse into one row.
     """
-    positions = registry.select(F.col("route_key").alias("route"), "position")
-    combos = (
-        extract.select(*ROUTING_ATTRIBUTES).distinct()
-        .select(*ROUTING_ATTRIBUTES, F.explode(matched_routes()).alias("route"))
-        .join(F.broadcast(positions), "route")
-        .groupBy(*ROUTING_ATTRIBUTES)
-        .agg(F.array_sort(F.collect_list(F.struct("position", "route"))).alias("tagged"))
-        .where(F.size("tagged") >= 2)
-        .select(
-            *[F.col(a).alias(f"_{a}") for a in ROUTING_ATTRIBUTES],
-            F.transform("tagged", lambda t: t["route"]).alias("routes"),
-            F.size("tagged").cast("int").alias("n_routes"),
-        )
-    )
-    same = [extract[a].eqNullSafe(combos[f"_{a}"]) for a in ROUTING_ATTRIBUTES]
-    matched = extract.join(combos, same).select("id_transaction", "ds", "amount_trx", "routes", "n_routes")
-    return matched.groupBy("id_transaction").agg(
-        F.first("ds").alias("ds"),
-        F.first("amount_trx").alias("amount_trx"),
-        F.first("routes").alias("routes"),
-        F.first("n_routes").alias("n_routes"),
+    rules = registered_rules(registry, rules)
+    matches = reduce(Column.__add__, [rule.predicate().cast("int") for rule in rules], F.lit(0))
+    rows = extract.where(matches >= 2).select(
+        "id_transaction", "ds", "amount_trx", matched_routes(rules).alias("routes"), matches.cast("int").alias("n_routes")
     )
+    first = [F.first(c).alias(c) for c in ("ds", "amount_trx", "routes", "n_routes")]
+    return rows.groupBy("id_transaction").agg(*first)
 
 
-def routed_day_totals(extract: DataFrame, registry: DataFrame | None = None, extra_keys: Sequence[str] = ()) -> DataFrame:
+def routed_day_totals(extract: DataFrame, registry: DataFrame | None = None, extra_keys: Sequence[str] = (),
+                      rules: Sequence[RouteRule] = ROUTE_RULES) -> DataFrame:
     """Per (route, day, extra keys): amount sum and row count, routing aggregated rows.
 
     Rows are first summed per day and routing attributes (map-side partial
@@ -200,15 +185,14 @@ def routed_day_totals(extract: DataFrame, registry: DataFrame | None = None, ext
     once per ledger row, and the combinations are fanned out to their routes.
     ``y`` is null when every amount of the group is null.
     """
+    if registry is not None:
+        rules = registered_rules(registry, rules)
     combos = extract.groupBy("ds", *extra_keys, *ROUTING_ATTRIBUTES).agg(
         F.sum("amount_trx").alias("y"), F.count(F.lit(1)).alias("rows")
     )
-    routed_combos = combos.select(F.explode(route_candidates()).alias("route"), "ds", *extra_keys, "y", "rows").where(
+    routed_combos = combos.select(F.explode(route_candidates(rules)).alias("route"), "ds", *extra_keys, "y", "rows").where(
         F.col("route").isNotNull()
     )
-    if registry is not None:
-        keys = registry.select(F.col("route_key").alias("route"))
-        routed_combos = routed_combos.join(F.broadcast(keys), "route", "left_semi")
     return routed_combos.groupBy("route", "ds", *extra_keys).agg(
         F.sum("y").cast("decimal(28,2)").alias("y"), F.sum("rows").alias("rows")
     )

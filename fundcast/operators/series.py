@@ -20,8 +20,8 @@ MONEY = "decimal(28,2)"
 
 
 def zero_if_null_sum(column: str, money: bool = True) -> Column:
-    zero = F.lit(0).cast(MONEY) if money else F.lit(0.0)
-    return F.coalesce(F.sum(column), zero)
+    total = F.coalesce(F.sum(column), F.lit(0))
+    return total.cast(MONEY if money else "double")
 
 
 def daily_series(routed: DataFrame, keys: Sequence[str] = ("route",), with_rows: bool = False) -> DataFrame:
@@ -91,19 +91,11 @@ def late_arrivals(totals_by_load_day: DataFrame) -> DataFrame:
     return totals_by_load_day.groupBy("route").agg(
         F.sum("rows").alias("rows"),
         F.coalesce(F.sum(F.when(late, F.col("rows"))), F.lit(0).cast("bigint")).alias("late_rows"),
-        F.coalesce(F.sum(F.when(late, F.col("y"))), F.lit(0).cast(MONEY)).alias("late_amount"),
+        F.coalesce(F.sum(F.when(late, F.col("y"))), F.lit(0)).cast(MONEY).alias("late_amount"),
         F.coalesce(F.max(F.when(late, delay)), F.lit(0)).cast("int").alias("max_delay_days"),
     )
 
 
-def unrouted_summary(unrouted_rows: DataFrame) -> DataFrame:
-    """Unrouted payouts grouped by their routing attributes (null is a group value)."""
-    keys = ["cod_provider", "des_transaction_type", "des_dest_ent_country", "cod_dest_acc_currency", "des_pay_flow"]
-    return unrouted_rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), zero_if_null_sum("amount_trx").alias("total")
-    )
-
-
 def daily_provider_country(typed_payouts: DataFrame) -> DataFrame:
     """Daily cube of the export: amount and row count per day, provider and country."""
     return typed_payouts.groupBy("ds", "cod_provider", "des_dest_ent_country").agg(

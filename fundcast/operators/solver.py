@@ -150,7 +150,7 @@ def _active_optimal(g, x, free, l1, mu, active, tol) -> bool:
 
 
 def fit_map(X: np.ndarray, y: np.ndarray, pen: Penalty, max_rounds: int = 500, rel_tol: float = 1e-14):
-    """Posterior mode ``(theta, sigma, objective)`` of one series."""
+    """Posterior mode ``(theta, sigma, objective)`` of one series; an ArithmeticError if it isn't reached."""
     n, p = X.shape
     XtX = X.T @ X
     Xty = X.T @ y
@@ -168,6 +168,8 @@ def fit_map(X: np.ndarray, y: np.ndarray, pen: Penalty, max_rounds: int = 500, r
         scale = max(1.0, float(np.abs(Xty).max()))
         if _kkt_violation(A, Xty, pen.l1, sigma2 * pen.l1_weight, theta) > 1e-7 * scale:
             theta = _proximal_polish(A, Xty, pen.l1, sigma2 * pen.l1_weight, theta)
+            if _kkt_violation(A, Xty, pen.l1, sigma2 * pen.l1_weight, theta) > 1e-4 * scale:
+                raise ArithmeticError("the fit of a series did not converge")
         r = y - X @ theta
         rss = float(r @ r)
         c = pen.sigma_weight
@@ -178,5 +180,7 @@ def fit_map(X: np.ndarray, y: np.ndarray, pen: Penalty, max_rounds: int = 500, r
         if prev - obj <= rel_tol * max(1.0, abs(obj)):
             break
         prev = obj
+    else:
+        raise ArithmeticError(f"the noise of a series did not settle in {max_rounds} rounds")
     sigma = math.sqrt(sigma2)
     return theta, sigma, objective(theta, sigma, X, y, pen)

@@ -13,21 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from fundcast import config, session
 from fundcast.operators import backtest, forecasting
 from fundcast.plans import forecast as forecast_plans
-from fundcast.plans import ledger as ledger_plans
 from fundcast.plans.ledger import FANOUT_CTE_SQL
 
 KEYS = ["route"]
 
 
-def route_split(spark: SparkSession, data_dir: str, materialized: bool = False) -> DataFrame:
-    daily = ledger_plans.route_series(spark, data_dir)
-    if materialized:
-        daily = session.materialize(daily)
-    return backtest.backtest_split(daily, KEYS)
+def route_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest.backtest_split(forecast_plans.daily_route_series(spark, data_dir), KEYS)
 
 
 def route_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = session.materialize(route_split(spark, data_dir, materialized=True))
+    split = session.materialize(route_split(spark, data_dir))
     calendar = forecast_plans.route_calendar(spark, data_dir, "last")
     return forecasting.model_backtest(split, KEYS, calendar, KEYS)
 

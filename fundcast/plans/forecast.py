@@ -7,6 +7,8 @@ frame -> model features -> one fit per route -> prediction.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,42 +36,41 @@ def forecast_frame(spark: SparkSession, data_dir: str, params: config.PlanParams
 def clean_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holiday table of ``data_dir`` cleaned, or the rule-based calendar when there is none.
 
-    The rule-based calendar covers the years of the ledger extract plus the
-    forecast horizon.
+    The rule-based calendar covers the planned history and the forecast horizon.
     """
     if session.path_exists(spark, tables.table_path(data_dir, "holiday_calendar")):
         return calendars.clean_calendar(tables.holiday_calendar(spark, data_dir))
-    years = calendars.years_covering(ledger_plans.extract(spark, data_dir), "ds", config.HORIZON_DAYS * 2)
-    return calendars.clean_calendar(calendars.default_calendar(spark, years))
+    return calendars.clean_calendar(calendar_default(spark, data_dir))
 
 
-def route_calendar(spark: SparkSession, data_dir: str, mode: str = "last") -> DataFrame:
-    """``(route, ds, holidays)`` on each route's holiday days."""
-    countries = holidays.route_countries(tables.route_registry(spark, data_dir), mode)
+def route_calendar(spark: SparkSession, data_dir: str, mode: str = "last", registry: DataFrame | None = None) -> DataFrame:
+    """``(route, ds, holidays)`` on each route's holiday days; the bundled registry unless one is given."""
+    registry = registry if registry is not None else tables.route_registry(spark, data_dir)
+    countries = holidays.route_countries(registry, mode)
     return holidays.key_calendar(countries, clean_calendar(spark, data_dir), KEYS)
 
 
 def route_features(spark: SparkSession, data_dir: str, params: config.PlanParams = config.PlanParams(),
-                   daily: DataFrame | None = None) -> DataFrame:
+                   daily: DataFrame | None = None, registry: DataFrame | None = None) -> DataFrame:
     frame = forecast_frame(spark, data_dir, params, daily)
-    return features.model_features(frame, KEYS, route_calendar(spark, data_dir, params.holiday_mode), KEYS)
+    return features.model_features(frame, KEYS, route_calendar(spark, data_dir, params.holiday_mode, registry), KEYS)
 
 
 def route_model(spark: SparkSession, data_dir: str, params: config.PlanParams = config.PlanParams(),
-                daily: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                daily: DataFrame | None = None, registry: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Feature table and fitted coefficient table of the routes, both checkpointed.
 
     The features feed both the fit and the prediction; writing them once keeps
     the feature plan from running twice.
     """
-    feats = session.materialize(route_features(spark, data_dir, params, daily))
+    feats = session.materialize(route_features(spark, data_dir, params, daily, registry))
     coef = session.materialize(model.fit(feats, KEYS))
     return feats, coef
 
 
 def route_predictions(spark: SparkSession, data_dir: str, params: config.PlanParams = config.PlanParams(),
-                      daily: DataFrame | None = None) -> DataFrame:
-    feats, coef = route_model(spark, data_dir, params, daily)
+                      daily: DataFrame | None = None, registry: DataFrame | None = None) -> DataFrame:
+    feats, coef = route_model(spark, data_dir, params, daily, registry)
     return model.predict(feats, coef, KEYS)
 
 
@@ -89,9 +90,12 @@ def calendar_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default calendar for the routes' seven countries over the years the ledger spans."""
-    extract = ledger_plans.extract(spark, data_dir)
-    return calendars.default_calendar(spark, calendars.years_covering(extract, "ds", config.HORIZON_DAYS * 2))
+    """Default calendar of the countries whose holidays the routes use, over the planned history and horizon."""
+    params = config.PlanParams()
+    years = calendars.years_between(spark, params.start, params.as_of + dt.timedelta(days=2 * config.HORIZON_DAYS))
+    used = holidays.route_countries(tables.route_registry(spark, data_dir), "all")
+    used = used.select(F.explode("countries").alias("country")).distinct()
+    return calendars.default_calendar(spark, years).join(F.broadcast(used), "country", "left_semi")
 
 
 def holiday_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +106,12 @@ def holiday_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed days plus the 30 days after each forecastable route's last day."""
-    return forecast_frame(spark, data_dir, daily=ledger_plans.route_series(spark, data_dir))
+    return forecast_frame(spark, data_dir)
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs per route and forecast date."""
-    feats = route_features(spark, data_dir, daily=ledger_plans.route_series(spark, data_dir))
+    feats = route_features(spark, data_dir)
     return feats.select("route", "ds", "t", "hinges", "weekly", "holidays", "fin_mes", "y_scaled")
 
 
@@ -145,13 +149,13 @@ def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_from_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and band from a fixed, known coefficient set."""
-    feats = route_features(spark, data_dir, daily=ledger_plans.route_series(spark, data_dir))
+    feats = session.materialize(route_features(spark, data_dir))
     coef = model.fixed_coefficients(feats, KEYS)
     return model.predict(feats, coef, KEYS).select("route", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def standin(spark: SparkSession, data_dir: str, params: config.PlanParams = config.PlanParams()) -> DataFrame:
-    frame = forecast_frame(spark, data_dir, params, daily=ledger_plans.route_series(spark, data_dir, params))
+    frame = forecast_frame(spark, data_dir, params)
     return operational.weekday_mean_forecast(frame, KEYS)
 
 

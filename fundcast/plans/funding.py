@@ -54,9 +54,10 @@ def publish_report(report: DataFrame, root: str, run_date: dt.date) -> DataFrame
     return read_report(report.sparkSession, root, run_date)
 
 
-def plan_report(spark: SparkSession, data_dir: str, params: config.PlanParams, daily: DataFrame) -> DataFrame:
+def plan_report(spark: SparkSession, data_dir: str, params: config.PlanParams, daily: DataFrame,
+                registry: DataFrame | None = None) -> DataFrame:
     """Report rows of every forecast route (model fit, floor, Friday roll-up, next days)."""
-    predictions = forecast_plans.route_predictions(spark, data_dir, params, daily)
+    predictions = forecast_plans.route_predictions(spark, data_dir, params, daily, registry)
     rolled = operational.friday_rollup(
         predictions.select("route", "ds", "yhat", "yhat_lower", "yhat_upper"), ["route"], params.weekday_base
     )
@@ -116,13 +117,6 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("run_date", *REPORT_COLUMNS)
 
 
-def coefficients_for(spark: SparkSession, data_dir: str, params: config.PlanParams = config.PlanParams()) -> DataFrame:
-    """Fitted coefficients of the routes for the given parameters."""
-    _, coef = forecast_plans.route_model(spark, data_dir, params)
-    return coef
-
-
-
 # ---------------------------------------------------------------------------
 # The same result in DuckDB SQL: the run's per-route outcome does not depend on the model.
 # ---------------------------------------------------------------------------

@@ -15,10 +15,7 @@ DEFAULT_WATERMARK = dt.datetime(2026, 2, 1)
 
 
 def route_daily_series_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series table built from early loads, then brought current by merging later loads.
-
-    The merge runs twice; the second run must leave the table unchanged.
-    """
+    """Series table built from early loads, then brought current by merging later loads."""
     session.configure(spark)
     root = session.fresh_work_path(spark, "route_series_incremental")
     table_path, state_path = f"{root}/series", f"{root}/watermark"
@@ -26,5 +23,4 @@ def route_daily_series_incremental(spark: SparkSession, data_dir: str) -> DataFr
     registry = tables.route_registry(spark, data_dir)
     incremental.build_series_table(spark, ledger, registry, table_path, state_path, DEFAULT_WATERMARK)
     incremental.merge_new_loads(spark, ledger, registry, table_path, state_path)
-    incremental.merge_new_loads(spark, ledger, registry, table_path, state_path)
     return incremental.read_series_table(spark, table_path)

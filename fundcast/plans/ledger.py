@@ -198,7 +198,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_row_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows each forecast route can yield given its last active day."""
     params = config.PlanParams()
-    daily = route_series(spark, data_dir, params)
+    daily = session.materialize(route_series(spark, data_dir, params))
     summary = series.run_summary(daily, tables.route_registry(spark, data_dir), params.min_days)
     return series.report_row_budget(summary, daily, params.as_of, params.horizon, params.report_days)
 
@@ -315,10 +315,8 @@ def route_amount_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(amount < 0, amount)).alias("inflow_total"),
         F.max(amount).alias("largest_payout"),
     )
-    registry = tables.route_registry(spark, data_dir).select(F.col("route_key").alias("route"))
-    routed_combos = combos.select(F.explode(routing.matched_routes()).alias("route"), *combos.columns[5:]).join(
-        F.broadcast(registry), "route", "left_semi"
-    )
+    rules = routing.registered_rules(tables.route_registry(spark, data_dir))
+    routed_combos = combos.select(F.explode(routing.matched_routes(rules)).alias("route"), *combos.columns[5:])
     return routed_combos.groupBy("route").agg(
         F.sum("rows").alias("rows"),
         F.sum("null_amount_rows").alias("null_amount_rows"),

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_local_roots: dict[str, str] = {}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings every job relies on (UTC days, adaptive execution)."""
@@ -49,16 +51,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir``. When it is unset and the session is local,
-    a fresh private folder is created and recorded in the session, so later calls
-    in the same session share it. On a cluster the setting is required.
+    a fresh private folder is created, which later calls of the same application
+    share. On a cluster the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="fundcast-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = _local_roots.get(spark.sparkContext.applicationId) or tempfile.mkdtemp(prefix="fundcast-")
+        _local_roots[spark.sparkContext.applicationId] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root

@@ -7,6 +7,8 @@ public rules for the seven countries the routes use, for any span of years.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -220,12 +222,19 @@ def _rule_date(year: Column) -> Column:
 def default_calendar(spark: SparkSession, years: DataFrame) -> DataFrame:
     """Holiday calendar for CO, MX, US, BR, PE, UK and PA over the given years.
 
-    ``years`` holds one integer column ``year``; it is typically derived from the
-    span of the ledger being planned, so the calendar always covers the data.
+    ``years`` holds one integer column ``year``. A holiday on a weekend that is observed on a
+    working day has both days.
     """
     rules = spark.createDataFrame(HOLIDAY_RULES, RULE_SCHEMA)
     joined = years.select(F.col("year").cast("int").alias("year")).join(F.broadcast(rules), F.col("year") >= F.col("since"))
-    return joined.select("country", _rule_date(F.col("year")).alias("ds"), "holiday").distinct()
+    own = F.when(F.col("kind") == "observed", F.make_date("year", "month", "day"))
+    days = F.array_compact(F.array(_rule_date(F.col("year")), own))
+    return joined.select("country", F.explode(days).alias("ds"), "holiday").distinct()
+
+
+def years_between(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
+    """The years from one day to another, in the column ``year``."""
+    return spark.range(first.year, last.year + 1).select(F.col("id").cast("int").alias("year"))
 
 
 def years_covering(frame: DataFrame, date_column: str = "ds", extra_days: int = 60) -> DataFrame:

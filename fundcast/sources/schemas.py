@@ -98,6 +98,8 @@ FUNDING_SHEET = T.StructType(
     + [T.StructField(col, T.DoubleType()) for col in AMOUNT_COLUMNS]
 )
 
+ROUTE_SHEET_COLUMN = T.StructType([T.StructField("sheet_column", T.StringType()), T.StructField("route_key", T.StringType())])
+
 TABLES = {
     "wallet_transaction": LEDGER,
     "cashout_export": CASHOUT_EXPORT,
@@ -105,4 +107,5 @@ TABLES = {
     "route_registry": ROUTE_REGISTRY,
     "holiday_calendar": HOLIDAY_CALENDAR,
     "funding_sheet": FUNDING_SHEET,
+    "route_sheet_column": ROUTE_SHEET_COLUMN,
 }

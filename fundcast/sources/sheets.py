@@ -24,12 +24,17 @@ from fundcast.sources.schemas import SHEET_COLUMNS
 
 # Everything after the first two LF-terminated lines.
 PREAMBLE_PATTERN = r"(?s)^[^\n]*\n[^\n]*\n(.*)$"
-# One record: unquoted text without line breaks, or quoted segments that may span
-# lines; an unterminated quote runs to the end of the text (and is an error).
-RECORD_PATTERN_LF = r'(?:[^"\n]++|"[^"]*+"|"[^"]*+\z)++'
-RECORD_PATTERN_CRLF = r'(?:[^"\r\n]++|\r(?!\n)|(?<!\r)\n|"[^"]*+"|"[^"]*+\z)++'
-# One field: a quoted field (doubled quotes inside) or plain text up to a comma.
-FIELD_PATTERN = r'(?<=^|,)(?:"(?:[^"]|"")*+"|[^,]*+)'
+# A field that begins with a quote ends with the next single one; text after that, and quotes
+# elsewhere, are ordinary text. An open quote runs to the end of the file (and is an error).
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+# One record: fields up to a line end; empty lines are skipped.
+FIELD_LF = rf'(?:{QUOTED}(?:"[^,\n]*+|\z)|(?!")[^,\n]*+)'
+RECORD_PATTERN_LF = rf"(?!\n|\z){FIELD_LF}(?:,{FIELD_LF})*+"
+PLAIN_CRLF = r"[^,\r\n]*+(?:(?:\r(?!\n)|(?<!\r)\n)[^,\r\n]*+)*+"
+FIELD_CRLF = rf'(?:{QUOTED}(?:"{PLAIN_CRLF}|\z)|(?!"){PLAIN_CRLF})'
+RECORD_PATTERN_CRLF = rf"(?!\r\n|(?<=\r)\n|\z){FIELD_CRLF}(?:,{FIELD_CRLF})*+"
+FIELD_PATTERN = rf'(?<=^|,)(?:{QUOTED}(?:"[^,]*+|\z)|(?!")[^,]*+)'
+CLOSED_PATTERN = r'^"([^"]*+(?:""[^"]*+)*+)"([^,]*+)\z'
 
 
 def body_text(content: Column) -> Column:
@@ -50,14 +55,13 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Field text with enclosing quotes removed and doubled quotes undone."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, CLOSED_PATTERN, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, CLOSED_PATTERN, 2))).otherwise(field)
 
 
 def has_open_quote(record: Column) -> Column:
-    """A record whose quotes do not pair up has a quote left open."""
-    return (F.length(record) - F.length(F.replace(record, F.lit('"'), F.lit("")))) % 2 == 1
+    """Whether a field of the record begins with a quote that nothing closes."""
+    return F.exists(split_fields(record), lambda f: f.startswith('"') & ~f.rlike(CLOSED_PATTERN))
 
 
 def parsed_exports(exports: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -26,7 +26,8 @@ def write_run(frame: DataFrame, root: str, run_date: dt.date, partition_by: tupl
     """Replace the ``run_date`` directory of ``root`` with ``frame``.
 
     Rows are clustered by the partition columns first so each route lands in one
-    file per run instead of one file per task.
+    file per run instead of one file per task. All routes of the date are replaced, also
+    in sessions that overwrite partitions dynamically.
     """
     body = frame.drop("run_date")
     if partition_by:
@@ -34,13 +35,7 @@ def write_run(frame: DataFrame, root: str, run_date: dt.date, partition_by: tupl
         writer = body.write.mode("overwrite").partitionBy(*partition_by)
     else:
         writer = body.coalesce(1).write.mode("overwrite")
-    writer.parquet(run_date_path(root, run_date))
-
-
-def read_run(spark: SparkSession, root: str, run_date: dt.date) -> DataFrame:
-    """The rows of one run date, with ``run_date`` and partition columns restored."""
-    frame = spark.read.option("basePath", root).parquet(run_date_path(root, run_date))
-    return frame.withColumn("run_date", F.col("run_date").cast("date"))
+    writer.option("partitionOverwriteMode", "static").parquet(run_date_path(root, run_date))
 
 
 def overwrite_table(frame: DataFrame, path: str) -> int:

@@ -40,3 +40,7 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funding_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "funding_sheet")
+
+
+def route_sheet_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "route_sheet_column")

@@ -9,16 +9,17 @@ the table is written, so a merge that stops half-way is simply run again: it
 recomputes the same keys from the same rows and writes the same values, which
 makes reruns and restarts idempotent.
 
-The recomputation reads only the touched days: their span is pushed to the
-ledger scan as a timestamp range and the exact days are applied as a broadcast
-semi-join on the small touched-key table.
+The recomputation reads only the touched days, which are pushed to the ledger scan as
+timestamp ranges. Load times are kept and compared as microseconds since 1970, so the time
+zone of the Python process has no say.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast import config, session
@@ -26,6 +27,8 @@ from fundcast.operators import routing, series
 from fundcast.sources import ledger as ledger_source
 from fundcast.streaming.daily_totals import month_of, upsert_by_key
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+ONE_DAY = dt.timedelta(days=1)
 SERIES_COLUMNS = ["route", "ds", "y", "fin_mes"]
 
 
@@ -34,52 +37,61 @@ def _series(ledger: DataFrame, registry: DataFrame, params: config.PlanParams) -
     return series.series_from_totals(routing.routed_day_totals(extract, registry)).select(*SERIES_COLUMNS)
 
 
-def write_watermark(spark: SparkSession, state_path: str, loaded_through: dt.datetime | None) -> None:
-    frame = spark.createDataFrame([(loaded_through,)], "loaded_through timestamp")
+def write_watermark(spark: SparkSession, state_path: str, loaded_through: int) -> None:
+    """Record the load time reached, in microseconds since 1970."""
+    frame = spark.range(1).select(F.timestamp_micros(F.lit(loaded_through)).alias("loaded_through"))
     frame.coalesce(1).write.mode("overwrite").parquet(state_path)
 
 
-def read_watermark(spark: SparkSession, state_path: str) -> dt.datetime:
-    return spark.read.parquet(state_path).first()["loaded_through"]
+def read_watermark(spark: SparkSession, state_path: str) -> int:
+    return spark.read.parquet(state_path).select(F.unix_micros("loaded_through")).first()[0]
+
+
+def on_days(days: list[dt.date]) -> Column:
+    """Event times on the given days, as one range for each run of neighbouring days."""
+    runs: list[list[dt.date]] = []
+    for day in sorted(days):
+        if runs and runs[-1][1] == day:
+            runs[-1][1] = day + ONE_DAY
+        else:
+            runs.append([day, day + ONE_DAY])
+    at = F.col("dat_transaction")
+    return reduce(Column.__or__, [(at >= ledger_source.day_start(lo)) & (at < ledger_source.day_start(hi)) for lo, hi in runs])
 
 
 def build_series_table(spark: SparkSession, ledger: DataFrame, registry: DataFrame, table_path: str,
                        state_path: str, watermark: dt.datetime,
                        params: config.PlanParams = config.PlanParams()) -> None:
-    """Initial table from the rows loaded before ``watermark``."""
+    """Initial table from the rows loaded before ``watermark``, a UTC time."""
     session.configure(spark)
-    early = ledger.where(F.col("dat_loaded") < F.lit(watermark.isoformat(sep=" ")).cast("timestamp"))
+    reached = (watermark.replace(tzinfo=dt.timezone.utc) - EPOCH) // dt.timedelta(microseconds=1)
+    early = ledger.where(F.col("dat_loaded") < F.timestamp_micros(F.lit(reached)))
     table = _series(early, registry, params).withColumn("month", month_of(F.col("ds")))
     table.repartition("month").write.mode("overwrite").partitionBy("month").parquet(table_path)
-    write_watermark(spark, state_path, watermark)
+    write_watermark(spark, state_path, reached)
 
 
 def merge_new_loads(spark: SparkSession, ledger: DataFrame, registry: DataFrame, table_path: str,
                     state_path: str, params: config.PlanParams = config.PlanParams()) -> dt.datetime:
     """Upsert the keys touched by rows loaded since the recorded watermark.
 
-    Returns the new watermark.
+    Returns the new watermark in UTC, the latest load time in the ledger.
     """
     session.configure(spark)
     since = read_watermark(spark, state_path)
-    since_lit = F.lit(since.isoformat(sep=" ")).cast("timestamp")
-    new_rows = ledger.where(F.col("dat_loaded") >= since_lit)
-    new_extract = ledger_source.cashout_extract(new_rows, params.start, params.as_of, ("dat_loaded",))
-    touched = session.materialize(
-        routing.fanout(new_extract, registry, ("dat_loaded",)).groupBy("route", "ds").agg(F.max("dat_loaded").alias("dat_loaded"))
-    )
-    span = touched.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"), F.max("dat_loaded").alias("loaded")).first()
-    if span["lo"] is None:
-        return since
-    keys = touched.select("route", "ds")
-    lo = max(params.start, span["lo"])
-    hi = min(params.as_of, span["hi"] + dt.timedelta(days=1))
-    window = config.PlanParams(start=lo, as_of=hi, min_days=params.min_days)
-    recomputed = _series(ledger, registry, window).join(keys, ["route", "ds"], "left_semi")
-    upsert_by_key(table_path, ["route", "ds"])(recomputed.select(*SERIES_COLUMNS), 0)
-    loaded = span["loaded"]
-    write_watermark(spark, state_path, loaded)
-    return loaded
+    new_rows = ledger.where(F.col("dat_loaded") >= F.timestamp_micros(F.lit(since)))
+    reached = new_rows.agg(F.unix_micros(F.max("dat_loaded"))).first()[0]
+    if reached is not None:
+        new_rows = new_rows.where(F.col("dat_loaded") <= F.timestamp_micros(F.lit(reached)))
+        extract = ledger_source.cashout_extract(new_rows, params.start, params.as_of)
+        touched = session.materialize(routing.routed_day_totals(extract, registry).select("route", "ds"))
+        days = [r["ds"] for r in touched.select("ds").distinct().collect()]  # at most the days of the window
+        if days:
+            recomputed = _series(ledger.where(on_days(days)), registry, params).join(touched, ["route", "ds"], "left_semi")
+            upsert_by_key(table_path, ["route", "ds"])(recomputed, 0)
+        write_watermark(spark, state_path, reached)
+        since = reached
+    return (EPOCH + dt.timedelta(microseconds=since)).replace(tzinfo=None)
 
 
 def read_series_table(spark: SparkSession, table_path: str) -> DataFrame:

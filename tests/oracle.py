@@ -14,6 +14,7 @@ TABLES = [
     "cashout_export",
     "sheet_export",
     "funding_sheet",
+    "route_sheet_column",
     "route_registry",
     "holiday_calendar",
 ]

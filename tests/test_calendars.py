@@ -82,3 +82,15 @@ def test_plan_without_holiday_table_uses_rules(spark, sf0001, tmp_path):
     assert countries == {"CO", "MX", "US", "BR", "PE", "UK", "PA"}
     joined = forecast_plans.holiday_join(spark, str(folder))
     assert joined.where("size(holidays) > 0").count() > 0
+
+
+def test_observed_holidays_keep_their_own_day(spark):
+    years = spark.createDataFrame([(2026,)], "year int")
+    days = calendars.default_calendar(spark, years).where("country = 'US' and month(ds) = 7").collect()
+    assert {r["ds"] for r in days} == {dt.date(2026, 7, 3), dt.date(2026, 7, 4)}
+
+
+def test_routes_without_calendars_use_the_colombian_one(spark):
+    registry = spark.createDataFrame([("a", []), ("b", None), ("c", ["US", "gb"])], "route_key string, holiday_countries array<string>")
+    found = {r["route"]: (r["country"], r["countries"]) for r in holidays.route_countries(registry, "all").collect()}
+    assert found == {"a": ("CO", ["CO"]), "b": ("CO", ["CO"]), "c": ("UK", ["US", "UK"])}

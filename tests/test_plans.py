@@ -41,7 +41,7 @@ def test_only_model_columns_cross_to_python(spark, sf0001):
     feats = forecast.route_features(spark, sf0001, daily=ledger.route_series(spark, sf0001))
     text = plan_text(model.fit(feats, ["route"]))
     line = next(l for l in text.split("\n") if "FlatMapGroupsInPandas" in l)
-    for column in ("route", "ds", "t", "hinges", "weekly", "holidays", "fin_mes", "y_scaled"):
+    for column in ("route", "ds", "t", "hinges", "weekly", "holidays", "fin_mes", "y_scaled", "y_scale"):
         assert column in line
-    for column in ("is_future", "y_scale", "n_changepoints", "amount_trx"):
+    for column in ("is_future", "n_changepoints", "amount_trx"):
         assert f"{column}#" not in line.split("fit_one")[-1]

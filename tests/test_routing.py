@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundcast.operators import routing, series
@@ -78,14 +79,14 @@ def test_unrouted_and_multi_route(spark):
     )
     multi = routing.multi_route_rows(df, registry).collect()
     assert [(r["id_transaction"], r["routes"], r["n_routes"]) for r in multi] == [(1, ["bamboo_peru_local", "dlocal"], 2)]
-    unrouted = series.unrouted_summary(routing.unrouted(df)).collect()
+    unrouted = routing.unrouted_combinations(df).collect()
     assert [(r["des_transaction_type"], r["rows"]) for r in unrouted] == [("DEPOSIT", 1)]
     assert routing.fanout(df, registry.where(F.col("route_key") != "dlocal")).count() == 2
+    with pytest.raises(ValueError, match="no rule for route zamp"):
+        routing.fanout(df, registry.where("route_key = 'zamp'"), rules=routing.ROUTE_RULES[:3])
 
 
 def test_caller_series_must_have_unique_days(spark):
-    import pytest
-
     ok = spark.createDataFrame([("a", D, 1.0), ("a", D + dt.timedelta(days=1), 2.0)], "route string, ds date, y double")
     assert series.require_unique_days(ok) is ok
     clash = ok.unionByName(spark.createDataFrame([("a", D, 3.0)], ok.schema))

@@ -179,3 +179,16 @@ def test_header_only_and_truncated_exports(spark, tmp_path):
     result = sheet_plans.sync_sheet(exports(spark, [("header_only", header_only)]), target)
     assert result.success and result.inserted == 0
     assert spark.read.parquet(target).count() == 0
+
+
+def test_text_around_quotes_stays(spark):
+    """Made-up cells: text after a closing quote, a quote inside plain text, and quotes left open."""
+    lines = ["x", "y", "a,b", '"Feb 2" revised,5" note', '"say ""hi""","1,2"', '"p\nq",""', "", "u,v"]
+    rows = [("plain", "\n".join(lines)), ("crlf", "x\ny\n" + "\r\n".join(lines[2:])), ("open", "x\ny\na,b\n1,2\n\"3,4\n5,6"), ("open2", 'x\ny\na,b\n1,"2""')]
+    exports = spark.createDataFrame([(n, None, t) for n, t in rows], "file_name string, exported_at timestamp, content string")
+    parsed = sheets.parsed_exports(exports)
+    verdicts = {r["file_name"]: (r["valid"], r["error"], r["error_record"]) for r in sheets.validation(parsed).collect()}
+    assert verdicts == {"plain": (True, None, None), "crlf": (True, None, None), "open": (False, "open_quote", 2), "open2": (False, "open_quote", 1)}
+    for name in ("plain", "crlf"):
+        cells = [r["cells"] for r in sheets.records(parsed).where(f"file_name = '{name}'").orderBy("record_no").collect()]
+        assert [(c["a"], c["b"]) for c in cells] == [("Feb 2 revised", '5" note'), ('say "hi"', "1,2"), ("p\nq", ""), ("u", "v")]

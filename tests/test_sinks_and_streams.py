@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
 
 from fundcast.plans import funding
 from fundcast.sources import schemas
@@ -86,3 +89,34 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     daily_totals.run_daily_totals(spark, str(landing / "*"), reg, checkpoint, totals)
     got = {(r["route"], r["ds"]): (r["y"], r["rows"]) for r in daily_totals.read_totals(spark, totals).collect()}
     assert got == EXPECTED
+
+
+def test_rerun_replaces_the_date_in_sessions_with_dynamic_overwrite(spark, tmp_path):
+    root, day = str(tmp_path / "reports"), dt.date(2026, 2, 16)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        funding.publish_report(report(spark, day, ["a", "b"]), root, day)
+        again = funding.publish_report(report(spark, day, ["c"]), root, day)
+        assert [r["route"] for r in again.collect()] == ["c"]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Madrid", "America/Bogota"])
+def test_merge_in_any_time_zone_of_the_process(spark, tmp_path, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        times = [("2025-03-03 09:00", "2025-03-09 23:30"), ("2025-03-03 10:00", "2025-03-10 00:00"), ("2025-03-03 11:00", "2025-03-10 00:30")]
+        rows = spark.createDataFrame([(i, *t) for i, t in enumerate(times)], "id_transaction long, at string, loaded string")
+        made = {"dat_transaction": "timestamp(at)", "dat_loaded": "timestamp(loaded)", "amt_transaction": "cast(-10 as decimal(18,2))", "is_cashout": "'1'", "cod_provider": "'ZAMP'", "des_transaction_type": "'SENT_TO_CRYPTO'"}
+        types = {f.name: f.dataType for f in schemas.LEDGER.fields}
+        columns = [F.expr(made.get(n, n if n == "id_transaction" else "null")).cast(t).alias(n) for n, t in types.items()]
+        ledger, table, state = rows.select(*columns), str(tmp_path / "series"), str(tmp_path / "state")
+        incremental.build_series_table(spark, ledger, registry(spark), table, state, dt.datetime(2025, 3, 10))
+        assert [r["y"] for r in incremental.read_series_table(spark, table).collect()] == [Decimal("10.00")]
+        assert incremental.merge_new_loads(spark, ledger, registry(spark), table, state) == dt.datetime(2025, 3, 10, 0, 30)
+        assert [r["y"] for r in incremental.read_series_table(spark, table).collect()] == [Decimal("30.00")]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
