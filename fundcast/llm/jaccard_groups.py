@@ -5,6 +5,11 @@ differ in few shingles; dealt by hash into more parts than that, they agree on a
 Documents that share a part, directly or through others, are one family, so no link leaves a
 family. Few unrelated documents share a part, as it holds several shingles.
 
+A passage that many documents quote could fill whole parts and join them all in one family. So
+parts are made without shingles that a sample finds in several documents: two sets without them differ
+no more than before. Only documents that have too little else also use parts of the whole set. The
+sample decides how large families get, never which documents are linked.
+
 In a family, the token-group matrix says where to look: documents are put in groups, each
 group's union of shingles is stored, and a document is compared with a group's members only
 if its overlap with the union could still reach the threshold. Families too large for a
@@ -33,6 +38,8 @@ WORD = np.ones(256, bool)
 WORD[[9, 10, 11, 12, 13, 32]] = False
 #: Documents of a group whose union is stored, and of a chunk that one task can hold.
 GROUP, CHUNK = 64, 2048
+#: Documents from which common shingles are drawn.
+SAMPLE = 4000
 SETS = "doc_id long, n_shingles long, one long, two long"
 EDGES = "one long, two long"
 SIGNED = "bucket int, sign binary, node binary"
@@ -76,45 +83,63 @@ def bands(threshold: int, most: int) -> list[tuple[int, int, int]]:
     while low <= most:
         high = low + max(1, low // 2)
         differ = 2 * (high - 1) * (100 - threshold) // (100 + threshold)
-        out.append((low, differ, differ + 2 + differ // 50))
+        out.append((low, differ, differ + 2 + differ // 4))
         low = high
     return out
 
 
-def part_signs(tokens: np.ndarray, offsets: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+def part_signs(tokens: np.ndarray, offsets: np.ndarray, threshold: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text and part of its set, a hash of the part's shingles; and the text's number.
 
     A set near the upper edge of its band also takes the parts of the next, where it can
-    link with larger sets. Empty parts say nothing and are left out, unless a text has so many
-    that they could be all that it shares with a similar one.
+    link with larger sets. Parts leave out the sorted shingles ``common``. Empty parts say nothing; a text
+    with so many that they could be all that it shares with a similar one also has the parts of its whole
+    set, and if need be the empty ones of these.
     """
     size, spread = np.diff(offsets), mixed(tokens ^ FACTORS[1])
     text = np.repeat(np.arange(len(size)), size)
     steps = bands(threshold, int(size.max(initial=0)) * 2)
     lows = np.array([s[0] for s in steps], np.int64)
+    rare = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] != tokens if len(common) else np.ones(len(tokens), bool)
     signs, owners = [], []
     for ahead in (0, 1):
         band = np.searchsorted(lows, size, "right") - 1 + ahead
         use = (size >= threshold * lows[np.minimum(band, len(lows) - 1)] / 100) & (band >= ahead) if len(lows) else size < 0
-        if not use.any():
-            continue
-        parts = np.where(use, np.array([s[2] for s in steps])[np.clip(band, 0, len(steps) - 1)], 0)
-        begin = np.cumsum(parts) - parts
-        row = use[text]
-        at = begin[text[row]] + ((spread[row] >> np.uint64(20)) % parts[text[row]].astype(np.uint64)).astype(np.int64)
-        total = np.zeros(parts.sum(), np.uint64)
-        np.add.at(total, at, mixed(tokens[row] + FACTORS[2]))
-        held = np.bincount(at, minlength=len(total)) > 0
-        owner = np.repeat(np.arange(len(size)), parts)
-        empty = np.bincount(owner[~held], minlength=len(size))
-        spare = parts - np.array([s[1] for s in steps])[np.clip(band, 0, len(steps) - 1)]
-        keep = held | (empty >= spare)[owner]
-        place = (np.arange(len(total)) - begin[owner]).astype(np.uint64) + (band[owner].astype(np.uint64) << np.uint64(40))
-        signs.append(mixed(total + mixed(place))[keep])
-        owners.append(owner[keep])
+        for whole in (0, 1):
+            if not use.any():
+                break
+            parts = np.where(use, np.array([s[2] for s in steps])[np.clip(band, 0, len(steps) - 1)], 0)
+            begin = np.cumsum(parts) - parts
+            row = use[text] & (rare | bool(whole))
+            at = begin[text[row]] + ((spread[row] >> np.uint64(20)) % parts[text[row]].astype(np.uint64)).astype(np.int64)
+            total = np.zeros(parts.sum(), np.uint64)
+            np.add.at(total, at, mixed(tokens[row] + FACTORS[2]))
+            held = np.bincount(at, minlength=len(total)) > 0
+            owner = np.repeat(np.arange(len(size)), parts)
+            empty = np.bincount(owner[~held], minlength=len(size))
+            spare = parts - np.array([s[1] for s in steps])[np.clip(band, 0, len(steps) - 1)]
+            thin = use & (empty >= spare)
+            keep = held | thin[owner] if whole else held
+            place = (np.arange(len(total)) - begin[owner]).astype(np.uint64) + ((2 * band[owner] + whole).astype(np.uint64) << np.uint64(40))
+            signs.append(mixed(total + mixed(place))[keep])
+            owners.append(owner[keep])
+            use = thin
     return (np.concatenate(signs), np.concatenate(owners)) if signs else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
+def common_shingles(texts: DataFrame, width: int, documents: int) -> np.ndarray:
+    """Shingles that at least three of about SAMPLE documents have, sorted."""
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_slices(batch, "text"):
+                yield pa.RecordBatch.from_pydict({"token": shingle_sets(part.column("text"), width)[0].view(np.int64)})
+
+    rows = texts.select("text").sample(min(1.0, SAMPLE / max(documents, 1)), seed=11).mapInArrow(tokens, "token long")
+    found = rows.groupBy("token").count().where("count > 2").select("token").toPandas()["token"]
+    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+
+
 def _stars(sign: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order by sign and node, which ordered rows begin a new sign, and each row's first node."""
     order = np.lexsort((node, sign))
@@ -192,7 +217,7 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: int = 80, key: st
             for part in byte_slices(batch, "text"):
                 tokens, offsets = shingle_sets(part.column("text"), width)
                 nodes = sums(mixed(tokens), offsets).view(np.int64)
-                sign, owner = part_signs(tokens, offsets, threshold)
+                sign, owner = part_signs(tokens, offsets, threshold, common)
                 order, new, first = _stars(sign, nodes[owner])
                 near = _edge_rows(nodes[owner][order], first)
                 none = np.zeros((near.num_rows, 0), np.uint8)
@@ -210,6 +235,7 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: int = 80, key: st
         return pa.Table.from_batches([_edge_rows(np.concatenate([edges[:, 0], node[order]]), np.concatenate([edges[:, 1], first]))])
 
     sets = materialize(texts.select("key", "text").mapInArrow(fingerprints, SETS))
+    common = common_shingles(texts, width, sets.count())
     same = ["one", "two", "n_shingles"]
     nodes = materialize(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
     families = components(texts.select("key", "text").mapInArrow(parts, SIGNED).groupBy("bucket").applyInArrow(shared, EDGES))
