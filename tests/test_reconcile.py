@@ -10,29 +10,12 @@ from pyspark.sql import functions as F
 
 from fundcast.operators import routing
 from fundcast.plans import funding, new_routes, reconcile
-from fundcast.plans.ledger import FANOUT_CTE_SQL
 from oracle import assert_matches_sql
 
-#: Sheet and ledger amounts per route and day, for the days that either knows.
-SHEET_LEDGER_RECONCILIATION_SQL = f"""WITH {FANOUT_CTE_SQL},
-long AS (UNPIVOT (SELECT * EXCLUDE (id, total) FROM funding_sheet) ON COLUMNS(* EXCLUDE (date)) INTO NAME platform VALUE amount),
-pairs AS (SELECT DISTINCT route_key AS route, sheet_column AS platform FROM route_sheet_column
-          WHERE route_key IN (SELECT route_key FROM route_registry) AND sheet_column IN (SELECT platform FROM long)),
-dated AS (SELECT platform, amount, CAST(CASE WHEN regexp_full_match(trim(date), '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime(trim(date), '%Y-%m-%d')
-                 WHEN regexp_full_match(trim(date), '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN try_strptime(trim(date), '%m/%d/%Y') END AS DATE) AS ds FROM long),
-s AS (SELECT route, ds, sum(amount) AS sheet_amount FROM dated JOIN pairs USING (platform)
-      WHERE ds BETWEEN DATE '2025-01-01' AND DATE '2026-02-15' GROUP BY ALL),
-l AS (SELECT route, ds, CAST(coalesce(sum(amount_trx), 0) AS DOUBLE) AS ledger_amount FROM routed
-      WHERE route IN (SELECT route FROM pairs) GROUP BY ALL)
-SELECT route, ds, ledger_amount, sheet_amount, coalesce(sheet_amount, 0) - coalesce(ledger_amount, 0) AS difference,
-       CASE WHEN sheet_amount IS NULL THEN 'ledger' WHEN ledger_amount IS NULL THEN 'sheet' ELSE 'both' END AS side
-FROM l FULL JOIN s USING (route, ds)"""
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_sheet_against_ledger(spark, data_root, folder):
     path = os.path.join(data_root, folder)
-    assert_matches_sql(reconcile.sheet_ledger_reconciliation(spark, path), SHEET_LEDGER_RECONCILIATION_SQL, path)
+    assert_matches_sql(reconcile.sheet_ledger_reconciliation(spark, path), reconcile.SHEET_LEDGER_RECONCILIATION_SQL, path)
 
 
 def test_sheet_days(spark):
