@@ -32,6 +32,9 @@ def components(edges: DataFrame) -> DataFrame:
     every smaller one, is linked to the least of them. The number of rounds grows with the
     logarithm of the longest path. Edges from a node to itself are ignored.
     """
+    def apart(least: DataFrame) -> DataFrame:  # shuffled for itself, so that adaptive execution can split a hub's edges in the join
+        return least.repartition(F.xxhash64("one"))
+
     pairs = edges.where("one <> two").select(F.greatest("one", "two").alias("one"), F.least("one", "two").alias("two"))
     pairs, before = materialize(pairs.distinct()), None
     while True:
@@ -41,7 +44,7 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
         both = pairs.union(pairs.select("two", "one"))
         least = both.groupBy("one").agg(F.least("one", F.min("two")).alias("least"))
-        large = both.join(least, "one").where("two > one").select(F.col("two").alias("one"), F.col("least").alias("two"))
+        large = both.join(apart(least), "one").where("two > one").select(F.col("two").alias("one"), F.col("least").alias("two"))
         least = large.groupBy("one").agg(F.min("two").alias("least"))
-        small = large.join(least, "one").where("two <> least").select(F.col("two").alias("one"), F.col("least").alias("two"))
+        small = large.join(apart(least), "one").where("two <> least").select(F.col("two").alias("one"), F.col("least").alias("two"))
         pairs = materialize(small.union(least).distinct())
