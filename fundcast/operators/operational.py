@@ -50,10 +50,10 @@ def friday_rollup(forecast: DataFrame, keys: Sequence[str], weekday_base: int =
     )
 
 
-def next_days(rolled: DataFrame, keys: Sequence[str], as_of: dt.date, days: int = config.REPORT_DAYS) -> DataFrame:
-    """The first ``days`` rows on or after the run date, per key."""
+def next_days(rolled: DataFrame, keys: Sequence[str], as_of: dt.date | Column, days: int = config.REPORT_DAYS) -> DataFrame:
+    """The first ``days`` rows on or after the run date, per key; a column gives each key its own date."""
     w = Window.partitionBy(*keys).orderBy("ds")
-    upcoming = rolled.where(F.col("ds") >= F.lit(as_of.isoformat()).cast("date"))
+    upcoming = rolled.where(F.col("ds") >= F.lit(as_of))
     return upcoming.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= days).drop("_rank")
 
 

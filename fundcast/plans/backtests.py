@@ -8,7 +8,8 @@ Unlike the plan, the backtest has no 30-day history gate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fundcast import config, session
 from fundcast.operators import backtest, forecasting
@@ -16,6 +17,8 @@ from fundcast.plans import forecast as forecast_plans
 from fundcast.plans.ledger import FANOUT_CTE_SQL
 
 KEYS = ["route"]
+#: Changepoint prior scales to choose from, from a stiff trend to a flexible one.
+SCALES = (0.001, 0.01, 0.03, 0.1, 0.5)
 
 
 def route_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +56,17 @@ def route_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.pooled_metrics(route_errors(spark, data_dir), KEYS)
 
 
+def changepoint_scale_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest accuracy of every route at each of SCALES; ``best`` marks the least squared error, then the stiffest trend."""
+    split = session.materialize(route_split(spark, data_dir))
+    errors = forecasting.scale_backtest(split, KEYS, forecast_plans.route_calendar(spark, data_dir, "last"), KEYS, SCALES)
+    pooled = errors.groupBy("route", "scale").agg(
+        F.count("*").alias("days"), F.avg("error_abs").alias("mae"), F.sqrt(F.avg(F.pow("error_abs", F.lit(2)))).alias("rmse")
+    )
+    rank = F.row_number().over(Window.partitionBy("route").orderBy("rmse", "scale"))
+    return pooled.withColumn("best", rank == 1)
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL
 # ---------------------------------------------------------------------------
