@@ -63,8 +63,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier one has."""
-    return remove_repeated_lines(documents(spark, data_dir))
+    """Every document without the lines, and the sentences of quoted passages, that an earlier one has."""
+    return remove_repeated_lines(documents(spark, data_dir), context=10)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

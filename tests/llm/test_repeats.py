@@ -66,6 +66,24 @@ def test_repeated_lines(docs, by_id):
         assert text[: len(by_id[r["doc_id"]])].replace("\0", "") == (r["text"] or "")
 
 
+def test_passages_inside_lines(spark, docs, by_id):
+    passage = "The river rose by two metres overnight. Nobody had seen it as high since the old mill was built. It fell again. People went home."
+    texts = {1: f"First we heard {passage} Then came the sun.", 2: f"Own words\nbefore {passage} It fell again. And after it", 3: "It fell again. People went home.", 4: passage.upper()}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in remove_repeated_lines(rows, context=10).collect()}
+    assert kept == {
+        1: texts[1], 2: "Own words\nbefore The river rose by two metres overnight. It fell again. And after it", 3: texts[3],
+        4: "THE RIVER ROSE BY TWO METRES OVERNIGHT. ",
+    }
+    for r in remove_repeated_lines(docs, context=10).collect():
+        at, rest, text = 0, "", by_id[r["doc_id"]]
+        for span in r["removed"]:
+            part = re.findall(r"\w+", text[span["start"] : span["end"]].lower())
+            assert " ".join(part) in " ".join(re.findall(r"\w+", by_id[span["kept_in"]].lower()))
+            rest, at = rest + text[at : span["start"]], span["next"]
+        assert rest + text[at:] == (r["text"] or "")
+
+
 def shingles(text: str, width: int) -> set[tuple]:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
     return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))} if words else set()
