@@ -76,6 +76,7 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = 5, separator: str
     lines = materialize(texts.mapInArrow(split, UNITS))
     place = F.struct("doc_id", "start")
     repeated = lines.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = repeated.repartition(F.xxhash64("digest"))  # so that adaptive execution can split a very common line's places in the join
     gone = lines.join(repeated, "digest").where(place != F.col("kept"))
     span = F.struct("start", "end", "next", F.col("kept.doc_id").alias("kept_in"))
     gone = gone.groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_set(span)).alias("removed"))
