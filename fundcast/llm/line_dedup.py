@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundcast.llm.rolling import byte_slices
-from fundcast.session import materialize
+from fundcast.session import fresh_work_path
 
 WORDS = re.compile(r"\w+")
 #: The white space after a sentence.
@@ -73,7 +73,9 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = 5, separator: str
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()))], UNIT_NAMES)
 
     texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
-    lines = materialize(texts.mapInArrow(split, UNITS))
+    path = fresh_work_path(docs.sparkSession, "line-digests")  # as Parquet, less than half the size of a checkpoint
+    texts.mapInArrow(split, UNITS).write.parquet(path)
+    lines = docs.sparkSession.read.schema(UNITS).parquet(path)
     place = F.struct("doc_id", "start")
     repeated = lines.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     repeated = repeated.repartition(F.xxhash64("digest"))  # so that adaptive execution can split a very common line's places in the join
