@@ -3,9 +3,9 @@
 A passage is a sentence or line of a paragraph, as a 64-bit digest whose low bits check the others.
 Each digest is XORed into three cells of a small table. Tables of two versions subtract by XOR:
 what they share vanishes, and peeling takes the rest out, from cells that hold a single digest.
-Digests are split over levels by their hash, half in level 0, a quarter in level 1 and so on. Two versions of
-one text peel completely, if need be in a second try with larger tables; very different texts are
-compared by the levels that still peel, scaled up.
+Digests are split over levels by their hash, half in level 0, a quarter in level 1 and so on. Where a
+level holds too many differences to peel, the digests are dealt over more and more tables until all
+of them do, so that the differing digests of two texts are always found, however many there are.
 """
 
 from __future__ import annotations
@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 #: Ends a passage: line breaks, or white space after a sentence.
 BREAK = r"\n+|(?<=[.!?])\s+"
 LEVELS = 8
-#: Bits that choose a cell in each third of a table: 8 cells, and 64 in the second try.
-SMALL, LARGE = 3, 6
+#: Bits that choose a cell in each third of a table.
+CELL_BITS = 3
 #: Rounds of peeling; a table that isn't empty after them counts as too full.
 ROUNDS = 6
 CHECK_BITS = 20
-#: Versions of one text are at least so alike; only their tables are worth a second try.
-RELATED = 0.2
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -36,10 +34,18 @@ def _table(entries: list[tuple[int, int]]) -> Column:
     return F.expr("array(" + ",".join(f"named_struct('mask',{mask}L,'value',{value}L)" for mask, value in entries) + ")")
 
 
-def _cells(width: int) -> Column:
+def _choices(shift: int) -> list[tuple[int, int]]:
+    return [(((1 << CELL_BITS) - 1) << shift, choice << shift) for choice in range(1 << CELL_BITS)]
+
+
+def _cells() -> Column:
     """For each cell of a table, the digest bits that choose it."""
-    shifts = [CHECK_BITS + width * third for third in range(3)]
-    return _table([(((1 << width) - 1) << s, cell << s) for s in shifts for cell in range(1 << width)])
+    return _table([place for third in range(3) for place in _choices(CHECK_BITS + CELL_BITS * third)])
+
+
+def _splits() -> Column:
+    """For each split of a set of digests into eight, the bits that choose the part: those that choose no cell."""
+    return F.array(*(_table(_choices(shift)) for shift in range(CHECK_BITS + 3 * CELL_BITS, 64 - CELL_BITS, CELL_BITS)))
 
 
 def _levels() -> Column:
@@ -66,44 +72,68 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(high, lambda h: F.shiftleft(h, CHECK_BITS).bitwiseOR(low(h))))
 
 
-def sketch(found: Column, width: int = SMALL) -> Column:
+def _cell_sums(found: Column) -> Column:
+    """One table of digests."""
+    cell = lambda place: F.aggregate(found, F.lit(0).cast("long"), lambda sum_, d: F.when(_in(d, place), sum_.bitwiseXOR(d)).otherwise(sum_))
+    return F.transform(_cells(), cell)
+
+
+def sketch(found: Column) -> Column:
     """The tables of all levels; ``found`` is a column of digests."""
-    cell = lambda own, place: F.aggregate(own, F.lit(0).cast("long"), lambda sum_, d: F.when(_in(d, place), sum_.bitwiseXOR(d)).otherwise(sum_))
-    table = lambda own: F.transform(_cells(width), lambda place: cell(own, place))
-    return F.transform(_levels(), lambda level: _once(F.filter(found, lambda d: _in(d, level)), table))
+    return F.transform(_levels(), lambda level: _once(F.filter(found, lambda d: _in(d, level)), _cell_sums))
 
 
-def peeled(one: Column, two: Column, width: int = SMALL) -> Column:
-    """For each level, how many digests two sketches differ in, or null if its difference doesn't peel."""
-    places = _cells(width)
+def _peel(one: Column, two: Column) -> Column:
+    """The digests that two tables differ in, or null if their difference doesn't peel."""
+    places, none = _cells(), F.array().cast("array<long>")
 
     def without(cells: Column, singles: Column) -> Column:
         take = lambda cell, i: F.aggregate(singles, cell, lambda sum_, d: F.when(_in(d, F.get(places, i)), sum_.bitwiseXOR(d)).otherwise(sum_))
         return F.transform(cells, take)
 
     def step(state: Column, _: Column) -> Column:
-        next_ = lambda s: F.when(F.size(s) == 0, state).otherwise(F.struct(without(state["cells"], s).alias("cells"), (state["found"] + F.size(s)).alias("found")))
+        next_ = lambda s: F.when(F.size(s) == 0, state).otherwise(F.struct(without(state["cells"], s).alias("cells"), F.concat(state["found"], s).alias("found")))
         return _once(F.array_distinct(F.filter(state["cells"], _sound)), next_)
 
-    def peel(cells: Column) -> Column:
-        start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
-        empty = lambda state: F.when(F.forall(state["cells"], lambda c: c == 0), state["found"])
-        return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, empty)
+    start = F.struct(F.zip_with(one, two, lambda x, y: x.bitwiseXOR(y)).alias("cells"), none.alias("found"))
+    empty = lambda state: F.when(F.forall(state["cells"], lambda c: c == 0), state["found"])
+    return F.when(one == two, none).otherwise(F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, empty))
+
+
+def peeled(one: Column, two: Column) -> Column:
+    """For each level, the digests that two sketches differ in, or null if its difference doesn't peel."""
+    return F.zip_with(one, two, _peel)
+
+
+def split_differences(one: Column, two: Column) -> Column:
+    """The digests that only one of two columns of digests has.
+
+    Both are split into eight parts with a table each. Parts whose difference doesn't peel are split again.
+    """
+    part = lambda a, b, found: F.struct(a.alias("one"), b.alias("two"), found.alias("found"))
+    unknown = F.lit(None).cast("array<long>")
+
+    def parts(whole: Column, places: Column) -> Column:
+        own = lambda side, place: F.filter(whole[side], lambda d: _in(d, place))
+        compared = lambda p: part(p["one"], p["two"], _peel(_cell_sums(p["one"]), _cell_sums(p["two"])))
+        return F.transform(places, lambda place: _once(part(own("one", place), own("two", place), unknown), compared))
 
-    def level(a: Column, b: Column) -> Column:
-        return F.when(a == b, 0).otherwise(peel(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))))
+    def split(state: Column, places: Column) -> Column:
+        sorted_ = lambda tried: F.struct(
+            F.filter(tried, lambda p: p["found"].isNull()).alias("left"),
+            F.concat(state["found"], F.flatten(F.transform(F.filter(tried, lambda p: p["found"].isNotNull()), lambda p: p["found"]))).alias("found"),
+        )
+        return F.when(F.size(state["left"]) == 0, state).otherwise(_once(F.flatten(F.transform(state["left"], lambda p: parts(p, places))), sorted_))
 
-    return F.zip_with(one, two, level)
+    # Digests that share all bits for parts and cells never peel: they are compared themselves.
+    plain = lambda p: F.concat(F.array_except(p["one"], p["two"]), F.array_except(p["two"], p["one"]))
+    start = F.struct(F.array(part(one, two, unknown)).alias("left"), F.array().cast("array<long>").alias("found"))
+    return F.aggregate(_splits(), start, split, lambda s: F.concat(s["found"], F.flatten(F.transform(s["left"], plain))))
 
 
-def differences(levels: Column) -> Column:
-    """All differing digests, estimated from the levels above the last that didn't peel; null if none did."""
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("level"), F.lit(True).alias("whole"))
-    down = F.reverse(F.transform(levels, lambda n, i: F.struct(n.alias("n"), i.alias("i"))))
-    add = lambda s, level: F.when(s["whole"] & level["n"].isNotNull(), F.struct((s["sum"] + level["n"]).alias("sum"), level["i"].alias("level"), F.lit(True).alias("whole"))).otherwise(
-        F.struct(s["sum"].alias("sum"), s["level"].alias("level"), F.lit(False).alias("whole")))
-    total = F.aggregate(down, start, add, lambda s: s["sum"] * F.pow(F.lit(2.0), s["level"]))
-    return F.when(F.element_at(levels, -1).isNotNull(), total)
+def differences(one: Column, two: Column, levels: Column) -> Column:
+    """The digests that only one of two columns of digests has; ``levels`` is what their sketches gave."""
+    return F.when(F.exists(levels, lambda found: found.isNull()), split_differences(one, two)).otherwise(F.flatten(levels))
 
 
 def as_text(count: Column, tables: Column) -> Column:
@@ -112,12 +142,10 @@ def as_text(count: Column, tables: Column) -> Column:
     return F.concat_ws(".", count.cast("string"), F.transform(tables, lambda cells: F.when(F.forall(cells, lambda c: c == 0), "").otherwise(whole(cells))))
 
 
-def _likeness(one: str, two: str, differ: Column) -> Column:
-    """Shared passages over all passages of both, from the sizes and the number that differs, at least as many as one has more."""
-    both, more = F.size(one) + F.size(two), F.abs(F.size(one) - F.size(two))
-    rest = lambda n: F.greatest(F.lit(0.0), (both - F.greatest(n, more)) / (both + F.greatest(n, more)))
-    share = lambda n: F.when(n.isNull(), 0.0).otherwise(rest(n))
-    return F.when(both == 0, 1.0).otherwise(_once(differ, share))
+def _likeness(one: Column, two: Column, differ: Column) -> Column:
+    """Shared passages over all passages of both, from their digests and those that differ."""
+    both = F.size(one) + F.size(two)
+    return F.when(both == 0, 1.0).otherwise(_once(F.size(differ), lambda n: (both - n) / (both + n)))
 
 
 def fingerprinted(docs: DataFrame, versions: list[str]) -> DataFrame:
@@ -130,16 +158,14 @@ def fingerprinted(docs: DataFrame, versions: list[str]) -> DataFrame:
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in versions]
     rows = docs.select(*rest, *(digests(F.col(v)).alias(f"{v}_found") for v in versions))
     rows = rows.select("*", *(sketch(F.col(f"{v}_found")).alias(f"{v}_tables") for v in versions))
-    first, others = f"{versions[0]}_found", versions[1:]
+    first, others = F.col(f"{versions[0]}_found"), versions[1:]
     rows = rows.select("*", *(peeled(F.col(f"{versions[0]}_tables"), F.col(f"{v}_tables")).alias(f"{v}_levels") for v in others))
-    rows = rows.select("*", *(_likeness(first, f"{v}_found", differences(F.col(f"{v}_levels"))).alias(f"{v}_first") for v in others))
 
-    def second(v: str) -> Column:
-        again = peeled(sketch(F.col(first), LARGE), sketch(F.col(f"{v}_found"), LARGE), LARGE)
-        full = F.exists(f"{v}_levels", lambda n: n.isNull()) & (F.col(f"{v}_first") >= RELATED)
-        return F.when(full, _likeness(first, f"{v}_found", _once(again, differences))).otherwise(F.col(f"{v}_first"))
+    def near(v: str) -> Column:
+        found = F.col(f"{v}_found")
+        return _likeness(first, found, differences(first, found, F.col(f"{v}_levels")))
 
     return rows.select(
         *rest, *(as_text(F.size(f"{v}_found"), F.col(f"{v}_tables")).alias(f"{v}_print") for v in versions),
-        *(second(v).alias(f"{v}_near") for v in others),
+        *(near(v).alias(f"{v}_near") for v in others),
     )

@@ -81,6 +81,15 @@ def test_fingerprints_tell_small_from_large_edits(spark, docs):
     assert fingerprinted(docs.withColumn("second", F.reverse("text")), ["text", "second"]).where("second_near between 0 and 1").count() == docs.count()
 
 
+@pytest.mark.parametrize("count", [300, 10_000])
+def test_fingerprints_of_long_edited_texts(spark, count):
+    line = lambda i: f"This is passage number {i} of a long text."
+    kept, old, new = (list(map(line, part)) for part in (range(count * 3 // 4), range(count, count * 5 // 4), range(2 * count, count * 9 // 4)))
+    rows = spark.createDataFrame([("\n".join(kept + old), "\n".join(kept + new), "\n".join(new))], "text string, edited string, other string")
+    found = fingerprinted(rows, ["text", "edited", "other"]).first()
+    assert found["edited_near"] == pytest.approx(3 / 5) and found["other_near"] == 0
+
+
 def test_toxicity_on_held_out_labels(spark, sf001, docs, no_docs):
     scores = jobs.toxicity_scores(spark, sf001)
     labels = spark.read.parquet(f"{sf001}/labels.parquet").where("toxic is not null")
