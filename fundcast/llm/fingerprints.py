@@ -136,6 +136,18 @@ def differences(one: Column, two: Column, levels: Column) -> Column:
     return F.when(F.exists(levels, lambda found: found.isNull()), split_differences(one, two)).otherwise(F.flatten(levels))
 
 
+def changed_passages(one: Column, two: Column) -> Column:
+    """Which passages differ between two text columns, as their ``digests``: a struct of those ``removed`` and ``added``."""
+
+    def compared(found: Column) -> Column:
+        first, second = found["one"], found["two"]
+        own = lambda differ: F.struct(F.array_intersect(first, differ).alias("removed"), F.array_intersect(second, differ).alias("added"))
+        differ = _once(peeled(sketch(first), sketch(second)), lambda levels: differences(first, second, levels))
+        return _once(differ, own)
+
+    return _once(F.struct(digests(one).alias("one"), digests(two).alias("two")), compared)
+
+
 def as_text(count: Column, tables: Column) -> Column:
     """A fingerprint as text: the number of passages, then each level's table, nothing for an empty one."""
     whole = lambda cells: F.base64(F.unhex(F.array_join(F.transform(cells, lambda c: F.lpad(F.hex(c), 16, "0")), "")))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundcast.llm import jobs, toxicity
-from fundcast.llm.fingerprints import fingerprinted
+from fundcast.llm.fingerprints import changed_passages, digests, fingerprinted
 from fundcast.llm.mixing import mix, targets
 from fundcast.llm.rule_ledger import BASE, POLICIES, RULES, ablations, judged, ledger
 from fundcast.llm.url_filter import Rule, judge
@@ -90,6 +90,15 @@ def test_fingerprints_of_long_edited_texts(spark, count):
     assert found["edited_near"] == pytest.approx(3 / 5) and found["other_near"] == 0
 
 
+def test_changed_passages_are_named(spark):
+    line = lambda i: f"This is passage number {i}."
+    lines = lambda *parts: "\n".join(line(i) for part in parts for i in part)
+    cases = [(lines(range(n)), lines(range(k, n + m)), lines(range(k)), lines(range(n, n + m))) for n, k, m in [(5, 0, 0), (5, 1, 2), (900, 3, 0), (3000, 900, 1200), (0, 0, 40)]]
+    rows = spark.createDataFrame([*cases, (None, "One. Two.", None, "One. Two.")], "one string, two string, removed string, added string")
+    for r in rows.select(changed_passages(F.col("one"), F.col("two")).alias("found"), digests(F.col("removed")), digests(F.col("added"))).collect():
+        assert (r["found"]["removed"], r["found"]["added"]) == (r[1], r[2])
+
+
 def test_toxicity_on_held_out_labels(spark, sf001, docs, no_docs):
     scores = jobs.toxicity_scores(spark, sf001)
     labels = spark.read.parquet(f"{sf001}/labels.parquet").where("toxic is not null")
