@@ -5,7 +5,8 @@ ascending key order, then the index. The index is a minimal perfect hash over th
 shard's keys: each key hashes into a bit table, keys that collide move on to the next
 and smaller table, and a key's rank among the set bits is its slot. A slot holds the
 document's place in the ids and a fingerprint of its key, which turns away keys that
-the shard does not hold. Shards are numbered in key order.
+the shard does not hold. Shards are numbered in key order, and the folder's list of shards
+says which keys each one spans, so that a document's ids are read without the rest.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import json
 import os
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +30,9 @@ from fundcast.llm.rolling import byte_slices, mixed
 
 #: Bits of a table for each key that is still without a slot.
 BITS_PER_KEY = 2
-SHARD = "shard long, file string, documents long, ids long"
+SHARD = "shard long, file string, documents long, ids long, first_key long, last_key long"
+#: The file that lists the shards of a folder.
+LIST = "shards.json"
 FOUND = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
@@ -65,20 +69,21 @@ class PerfectHash:
         return out
 
 
-class Shard:
-    """One shard in memory, read from its bytes."""
+def _arrays(parts: list, data: bytes, at: int = 0) -> dict[str, np.ndarray]:
+    found = {}
+    for name, kind, count in parts:
+        found[name] = np.frombuffer(data, kind, count, at)
+        at += found[name].nbytes
+    return found
 
-    def __init__(self, data: bytes):
-        end = data.index(b"\n")
-        self.header = json.loads(data[:end])
-        at, parts = end + 1, {}
-        for name, kind, count in self.header["parts"]:
-            parts[name] = np.frombuffer(data, kind, count, at)
-            at += parts[name].nbytes
-        self.ids, self.keys = parts["ids"], parts["keys"]
+
+class Index:
+    """Where a shard holds each document's ids."""
+
+    def __init__(self, parts: dict[str, np.ndarray], sizes: list[int]):
         self.places, self.lengths, self.prints = parts["places"], parts["lengths"], parts["prints"]
         bits, tables, at = np.unpackbits(parts["tables"]).astype(bool), [], 0
-        for size in self.header["tables"]:
+        for size in sizes:
             tables.append(bits[at : at + size])
             at += size
         self.hash = PerfectHash(tables)
@@ -92,6 +97,61 @@ class Shard:
         return np.where(held, self.places[slot], -1), np.where(held, self.lengths[slot], 0)
 
 
+class Shard(Index):
+    """One shard in memory, read from its bytes."""
+
+    def __init__(self, data: bytes):
+        end = data.index(b"\n")
+        self.header = json.loads(data[:end])
+        parts = _arrays(self.header["parts"], data, end + 1)
+        self.ids, self.keys = parts["ids"], parts["keys"]
+        super().__init__(parts, self.header["tables"])
+
+
+class StoredShard:
+    """One shard in its file: the index is read once, ids only where they are asked for."""
+
+    def __init__(self, store: fs.FileSystem, path: str):
+        self.store, self.path = store, path
+        with store.open_input_file(path) as f:
+            head = b""
+            while b"\n" not in head:
+                head += f.read(4096)
+            self.begin = head.index(b"\n") + 1
+            header = json.loads(head[: self.begin])
+            (_, kind, ids), (_, key_kind, keys), *parts = header["parts"]
+            self.kind = np.dtype(kind)
+            f.seek(self.begin + ids * self.kind.itemsize + keys * np.dtype(key_kind).itemsize)
+            self.index = Index(_arrays(parts, f.read()), header["tables"])
+
+    def ids(self, key: int) -> np.ndarray | None:
+        (place,), (count,) = self.index.find(np.array([key], np.int64))
+        if place < 0:
+            return None
+        with self.store.open_input_file(self.path) as f:
+            f.seek(self.begin + int(place) * self.kind.itemsize)
+            return np.frombuffer(f.read(int(count) * self.kind.itemsize), self.kind)
+
+
+class TokenStore:
+    """The ids of single documents, by key, from a folder that ``token_index`` wrote."""
+
+    def __init__(self, folder: str):
+        self.store, self.path = fs.FileSystem.from_uri(_address(folder))
+        with self.store.open_input_file(f"{self.path}/{LIST}") as f:
+            self.shards = json.loads(f.read())
+        self.firsts, self.opened = [s["first_key"] for s in self.shards], {}
+
+    def ids(self, key: int) -> np.ndarray | None:
+        """The document's ids with the one that ends it, or None for a key that the folder doesn't hold."""
+        at = bisect_right(self.firsts, key) - 1
+        if at < 0 or key > self.shards[at]["last_key"]:
+            return None
+        if at not in self.opened:
+            self.opened[at] = StoredShard(self.store, f"{self.path}/{self.shards[at]['file']}")
+        return self.opened[at].ids(key)
+
+
 def shard_bytes(ids: np.ndarray, keys: np.ndarray, places: np.ndarray) -> bytes:
     """A shard file. ``places`` says where each key's ids begin; of a repeated key the index holds the first."""
     distinct, first = np.unique(keys, return_index=True)
@@ -131,16 +191,18 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
         if not keys:
             return
         number = TaskContext.get().partitionId()
-        sizes, all_ids = np.concatenate(lengths), np.concatenate(ids)
+        sizes, all_ids, all_keys = np.concatenate(lengths), np.concatenate(ids), np.concatenate(keys)
         name = f"shard-{number:06d}.ids"
-        data = shard_bytes(all_ids, np.concatenate(keys), np.cumsum(sizes) - sizes)
+        data = shard_bytes(all_ids, all_keys, np.cumsum(sizes) - sizes)
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         attempt = f"{path}/_{name}.{uuid.uuid4().hex}"
         with store.open_output_stream(attempt) as out:
             out.write(data)
         store.move(attempt, f"{path}/{name}")
-        yield pa.RecordBatch.from_pydict({"shard": [number], "file": [name], "documents": [len(sizes)], "ids": [len(all_ids)]})
+        yield pa.RecordBatch.from_pydict({
+            "shard": [number], "file": [name], "documents": [len(sizes)], "ids": [len(all_ids)], "first_key": all_keys[:1], "last_key": all_keys[-1:],
+        })
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
     return rows.where("key is not null").repartitionByRange("key").sortWithinPartitions("key").mapInArrow(write, SHARD)
@@ -174,7 +236,16 @@ def read_shards(spark: SparkSession, folder: str, shards: list) -> DataFrame:
     return table.repartition(len(files), "part").mapInArrow(read, FOUND)
 
 
+def _address(folder: str) -> str:
+    return folder if "://" in folder else f"file://{os.path.abspath(folder)}"
+
+
 def token_index(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
-    """Write the corpus as indexed shards and return what the files hold per document."""
-    folder = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
-    return read_shards(docs.sparkSession, folder, write_shards(docs, folder, tokenizer, end_id).collect())
+    """Write the corpus as indexed shards with their list, and return what the files hold per document."""
+    folder = _address(folder)
+    shards = sorted(write_shards(docs, folder, tokenizer, end_id).collect(), key=lambda s: s["shard"])
+    store, path = fs.FileSystem.from_uri(folder)
+    store.create_dir(path, recursive=True)
+    with store.open_output_stream(f"{path}/{LIST}") as out:
+        out.write(json.dumps([s.asDict() for s in shards]).encode())
+    return read_shards(docs.sparkSession, folder, shards)

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fundcast.llm.packing import pack
-from fundcast.llm.token_index import PerfectHash, Shard, shard_bytes, token_index
+from fundcast.llm.token_index import PerfectHash, Shard, TokenStore, shard_bytes, token_index
 
 
 def plain_ids(path: str, texts: dict[int, str], end_id: int) -> dict[int, list[int]]:
@@ -34,6 +34,23 @@ def test_files_hold_every_document_in_key_order(docs, by_id, tokenizer_dir, tmp_
     assert {r["doc_id"]: (r["start"], r["n_tokens"], r["ids_crc32"]) for r in found} == expected
 
 
+def test_ids_of_single_documents(spark, docs, by_id, no_docs, tokenizer_dir, tmp_path):
+    path, folder = f"{tokenizer_dir}/word_bpe_49k.json", str(tmp_path / "ids")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several shards, though they are small
+    try:
+        token_index(docs, folder, path, end_id=2)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    store = TokenStore(folder)
+    assert len(store.shards) > 1
+    for key, ids in plain_ids(path, by_id, 2).items():
+        assert store.ids(key).tolist() == ids
+        assert store.ids(key + 1) is None
+    assert store.ids(min(by_id) - 1) is None
+    token_index(no_docs, str(tmp_path / "none"), path, end_id=2)
+    assert TokenStore(str(tmp_path / "none")).ids(1) is None
+
+
 def test_index_finds_its_keys_and_turns_others_away():
     keys = np.unique(np.random.default_rng(1).integers(-(2**62), 2**62, 5000))
     assert sorted(PerfectHash.build(keys).slots(keys)) == list(range(len(keys)))
