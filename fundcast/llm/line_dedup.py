@@ -22,12 +22,22 @@ from fundcast.llm.rolling import byte_slices
 from fundcast.session import fresh_work_path
 
 WORDS = re.compile(r"\w+")
-#: The white space after a sentence.
-BREAK = re.compile(r"(?<=[.!?\u3002\uff01\uff1f])\s")
+#: Letters of scripts that put no spaces between words: Thai to Khmer, kana and ideographs.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+#: The white space after a sentence, or the place after a full-width mark, and the quote it closes, where none follows.
+BREAK = re.compile(
+    r"(?<=[.!?\u3002\uff01\uff1f])\s|(?:(?<=[\u3002\uff01\uff1f])|(?<=[\u3002\uff01\uff1f][\u300d\u300f\u201d\uff09]))"
+    r"(?![\s\u3002\uff01\uff1f\u300d\u300f\u201d\uff09]|\Z)"
+)
 UNITS = "doc_id long, start int, end int, next int, digest binary"
 UNIT_NAMES = [column.split()[0] for column in UNITS.split(", ")]
 
 
+def word_count(text: str, words: list[str]) -> int:
+    """The number of words; without spaces between them, two letters count as one."""
+    return len(words) if text.isascii() else max(len(words), len(UNSPACED.findall(text)) // 2)
+
+
 def units(text: str, least: int, separator: str, context: int = 0) -> Iterator[tuple[int, int, int, bytes]]:
     """Start, end, start of what follows, and digest of every unit; case, marks and white space don't count.
 
@@ -40,14 +50,15 @@ def units(text: str, least: int, separator: str, context: int = 0) -> Iterator[t
         gaps = [(at + m.start(), at + m.end()) for m in BREAK.finditer(line)] if context else []
         starts, ends, following = [at, *(b for _, b in gaps)], [*(a for a, _ in gaps), end], [*(b for _, b in gaps), end + len(separator)]
         words = [WORDS.findall(text[a:b].lower()) for a, b in zip(starts, ends)]
-        if sum(map(len, words)) >= least:
-            for i, own in enumerate(words):
-                low, high, n = i, i + 1, len(own)
+        sizes = [word_count(text[a:b], own) for a, b, own in zip(starts, ends, words)]
+        if sum(sizes) >= least:
+            for i, n in enumerate(sizes):
+                low, high = i, i + 1
                 while n < context and low > 0:
                     low -= 1
-                    n += len(words[low])
+                    n += sizes[low]
                 while n < context and high < len(words):
-                    n += len(words[high])
+                    n += sizes[high]
                     high += 1
                 parts = (" ".join(w for part in words[a:b] for w in part) for a, b in ((low, i), (i, i + 1), (i + 1, high)))
                 yield starts[i], ends[i], following[i], blake2b("\n".join(parts).encode(), digest_size=16).digest()
@@ -58,7 +69,7 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = 5, separator: str
     """Each document without the lines that occurred earlier, and what was removed from where.
 
     Earlier means a smaller key, or the same document further ahead. Lines with fewer
-    than ``least_words`` words stay. For paragraphs, give a blank line as ``separator``. With ``context``,
+    than ``least_words`` words stay; in scripts without spaces, two letters count as a word. For paragraphs, give a blank line as ``separator``. With ``context``,
     repeated sentences go as well if they repeat together with their neighbours, over that many words. ``removed``
     lists the character offsets of each removed part in the original text, where the text goes on after
     it and the document that keeps it; the separator after the part goes too. Keys are unique; copies of one row

@@ -84,6 +84,15 @@ def test_passages_inside_lines(spark, docs, by_id):
         assert rest + text[at:] == (r["text"] or "")
 
 
+def test_lines_without_spaces_between_words(spark):
+    line, passage = "昨天晚上河水上涨了两米,村里的老人都很担心", "河水一夜之间上涨了两米没有人见过这样的情景。自从老磨坊建成以后它从来没有这么高过。"
+    texts = {1: f"{line}\n首页", 2: f"{line}\n首页", 3: f"我们先听到了别的消息。{passage}然后太阳出来了。", 4: f"这是另外一篇文章的开头。{passage}大家都回家去了。"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(rows).collect()} == texts | {2: "首页"}
+    kept = {r["doc_id"]: r["text"] for r in remove_repeated_lines(rows, context=10).collect()}
+    assert kept == texts | {2: "首页", 4: texts[4].replace(passage, "")}
+
+
 def shingles(text: str, width: int) -> set[tuple]:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
     return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))} if words else set()
