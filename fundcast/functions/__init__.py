@@ -9,7 +9,7 @@ from fundcast.functions.dates import (
     weekday_number,
 )
 from fundcast.functions.numbers import clean_number, format_amount, parse_plain_decimal
-from fundcast.functions.text import clean_text, section_label, strip_edge_space
+from fundcast.functions.text import clean_text, section_label, strip_edge_space, unaccented
 
 __all__ = [
     "clean_number",
@@ -23,5 +23,6 @@ __all__ = [
     "parse_plain_decimal",
     "section_label",
     "strip_edge_space",
+    "unaccented",
     "weekday_number",
 ]

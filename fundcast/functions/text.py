@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,15 @@ def clean_text(text: Column) -> Column:
 def section_label(name: Column) -> Column:
     """Workbook-safe label: cut to 31 characters first, then drop forbidden ones."""
     return F.translate(F.substring(name, 1, SHEET_NAME_MAX), SHEET_NAME_FROM, SHEET_NAME_TO)
+
+
+def _accented_letters() -> tuple[str, str]:
+    """All letters that Unicode composes from a base letter and marks, and those base letters."""
+    pairs = [(chr(c), unicodedata.normalize("NFD", chr(c))) for c in range(0xC0, 0xFFFF) if unicodedata.category(chr(c))[0] == "L"]
+    accented = [(c, base[0]) for c, base in pairs if len(base) > 1 and all(unicodedata.category(m) == "Mn" for m in base[1:])]
+    return "".join(c for c, _ in accented), "".join(base for _, base in accented)
+
+
+def unaccented(text: Column) -> Column:
+    """Trimmed upper-case text without accents, whether they are composed with their letter or follow it."""
+    return F.upper(F.regexp_replace(F.translate(strip_edge_space(text), *_accented_letters()), r"\p{Mn}+", ""))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fundcast.plans import backtests, country, forecast, funding, incremental, ledger
+from fundcast.plans import backtests, country, forecast, funding, incremental, ledger, nowcast, series_health
 from oracle import assert_matches_sql
 
 CASES = {
@@ -19,6 +19,9 @@ CASES = {
     "report_row_budget": (ledger.report_row_budget, ledger.REPORT_ROW_BUDGET_SQL),
     "route_weekday_profile": (ledger.route_weekday_profile, ledger.ROUTE_WEEKDAY_PROFILE_SQL),
     "route_amount_quality": (ledger.route_amount_quality, ledger.ROUTE_AMOUNT_QUALITY_SQL),
+    "late_payout_nowcast": (nowcast.late_payout_nowcast, nowcast.LATE_PAYOUT_NOWCAST_SQL),
+    "route_series_cleaned": (series_health.route_series_cleaned, series_health.ROUTE_SERIES_CLEANED_SQL),
+    "payouts_missed_by_spelling": (series_health.payouts_missed_by_spelling, series_health.PAYOUTS_MISSED_BY_SPELLING_SQL),
     "route_dlocal": (ledger.route_dlocal, ledger.ROUTE_ROWS_SQL["dlocal"]),
     "route_local_payment": (ledger.route_local_payment, ledger.ROUTE_ROWS_SQL["local_payment"]),
     "route_bamboo_peru_local": (ledger.route_bamboo_peru_local, ledger.ROUTE_ROWS_SQL["bamboo_peru_local"]),
@@ -48,7 +51,8 @@ CASES = {
 # The copy of the tables with nulls, repeated rows and repeated keys.
 ODD_CASES = ["ledger_scan", "route_daily_series", "route_weekday_profile", "route_amount_quality", "run_summary", "unrouted_payouts", "multi_route_rows",
              "late_arrivals", "calendar_clean", "holiday_join", "ledger_csv_scan", "export_bad_rows",
-             "daily_provider_country", "country_series", "backtest_standin_metrics", "funding_run"]
+             "daily_provider_country", "country_series", "backtest_standin_metrics", "funding_run",
+             "late_payout_nowcast", "route_series_cleaned", "payouts_missed_by_spelling"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
