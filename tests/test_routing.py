@@ -32,6 +32,35 @@ def test_overlapping_routes(spark):
         "zinli", "local_payment", "thunes"]
 
 
+# Per route: a row that it pays, and rows that differ from it in one code and so belong elsewhere or nowhere.
+BANK = "SENT_TO_BANK"
+OWN_ROWS = {
+    "bamboo_cobre_col_mex": [("BAMBOO", "COLOMBIA", BANK, None, "COP"), ("COBRE", "MEXICO", BANK, "WISE", None)],
+    "bamboo_brasil": [("BAMBOO", "BRAZIL", BANK, None, None)],
+    "bamboo_peru_uru_usd": [("BAMBOO", "PERU", BANK, None, "USD"), ("BAMBOO", "URUGUAY", BANK, None, "USD")],
+    "payoneer": [(None, None, "SENT_TO_PAYONEER", None, None)],
+    "astropay_usd": [("ANY", None, "SENT_TO_ASTROPAY", None, "EUR")],
+    "wise": [("MANUAL", None, BANK, "WISE", "EUR")],
+    "transfermate": [("MANUAL", "SPAIN", BANK, "TRANSFERMATE", None)],
+}
+OTHER_ROWS = {
+    "bamboo_cobre_col_mex": [("MANUAL", "COLOMBIA", BANK, None, "COP"), ("BAMBOO", "COLOMBIA", "SENT_TO_CRYPTO", None, "COP"), ("COBRE", None, BANK, None, "COP")],
+    "bamboo_brasil": [("COBRE", "BRAZIL", BANK, None, "BRL"), ("BAMBOO", "BRAZIL", None, None, "BRL"), ("BAMBOO", "BRASIL", BANK, None, "BRL")],
+    "bamboo_peru_uru_usd": [("BAMBOO", "PERU", BANK, None, "PEN"), ("MANUAL", "PERU", BANK, None, "USD"), ("BAMBOO", "CHILE", BANK, None, "USD"), ("BAMBOO", "PERU", BANK, None, None)],
+    "payoneer": [("PAYONEER", None, BANK, None, None), ("PAYONEER", None, None, None, None)],
+    "astropay_usd": [("ASTROPAY", None, BANK, None, "USD")],
+    "wise": [("WISE", None, BANK, "WISE", "EUR"), ("MANUAL", None, "SENT_TO_CRYPTO", "WISE", "EUR"), ("MANUAL", None, BANK, None, "EUR")],
+    "transfermate": [("MANUAL", "SPAIN", BANK, "WISE", None), ("BAMBOO", "SPAIN", BANK, "TRANSFERMATE", None), ("MANUAL", "SPAIN", "DEPOSIT", "TRANSFERMATE", None)],
+}
+
+
+@pytest.mark.parametrize("route", sorted(OWN_ROWS))
+def test_route_takes_its_rows_and_no_others(spark, route):
+    rows = [(i, D, Decimal("1"), *codes) for i, codes in enumerate([*OWN_ROWS[route], *OTHER_ROWS[route]])]
+    kept = routing.route_rows(extract(spark, rows), route).collect()
+    assert sorted(r["id_transaction"] for r in kept) == list(range(len(OWN_ROWS[route])))
+
+
 def test_null_under_negation_keeps_row(spark):
     assert routes_of(spark, (3, D, Decimal("1"), "MANUAL", None, "SENT_TO_BANK", "DLOCAL", "GTQ")) == ["dlocal"]
     assert routes_of(spark, (4, D, Decimal("1"), "MANUAL", "GUATEMALA", "SENT_TO_BANK", "DLOCAL", None)) == ["dlocal"]
