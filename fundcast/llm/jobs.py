@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundcast.llm import toxicity
+from fundcast.llm import bpe_stream, toxicity
 from fundcast.llm.jaccard_groups import link_documents
+from fundcast.llm.lexical_search import index_documents, search
 from fundcast.llm.line_dedup import remove_repeated_lines
 from fundcast.llm.mixing import mix
 from fundcast.llm.packing import pack
@@ -92,3 +93,21 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URL of every page."""
     return judge(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES, BAD_HOST_WORDS)
+
+
+def streamed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as a stream and decode it again; digests show ids and text."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    ids = bpe_stream.encoded(documents(spark, data_dir), path)
+    texts = bpe_stream.decoded(ids, path)
+    return texts.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    path = fresh_work_path(spark, "search-index")
+    index_documents(documents(spark, data_dir)).write.parquet(path)
+    return search(spark.read.parquet(path), spark.read.parquet(f"{data_dir}/benchmark.parquet"), k=10)
