@@ -14,8 +14,7 @@ from __future__ import annotations
 import codecs
 import json
 from array import array
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fundcast.llm.rolling import byte_slices
 
-#: Words with their ids that a Python worker keeps, and the longest word kept; a full table starts anew.
+#: Words with their ids that a Python worker keeps, and the longest one kept, in bytes; a full table starts anew.
 MAX_WORDS, LONGEST_KEPT = 500_000, 64
 #: Characters that are read at a time.
 CHUNK = 1 << 16
@@ -97,20 +96,21 @@ class Vocabulary:
         self.window = 2 * self.lookahead + max(map(len, self.bytes))
         self.find_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
         self.special_length = max(map(len, self.special), default=1)
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
 
     def merged(self, data: bytes) -> list[int]:
         """The ids of a piece of at most a window, by merging the pair of highest priority, the leftmost first, until none is left."""
-        ids, ranks, never = [self.first[b] for b in data], self.ranks, len(self.made)
-        best = [ranks.get(pair, never) for pair in zip(ids, ids[1:])]
+        ids, ranks, made = list(map(self.first.__getitem__, data)), self.ranks.get, self.made
+        never = len(made)
+        best = [ranks(pair, never) for pair in zip(ids, ids[1:])]
         while best and (rank := min(best)) < never:
             i = best.index(rank)
-            ids[i : i + 2] = [self.made[rank]]
+            ids[i : i + 2] = [made[rank]]
             del best[i]
             if i:
-                best[i - 1] = ranks.get((ids[i - 1], ids[i]), never)
+                best[i - 1] = ranks((ids[i - 1], ids[i]), never)
             if i < len(best):
-                best[i] = ranks.get((ids[i], ids[i + 1]), never)
+                best[i] = ranks((ids[i], ids[i + 1]), never)
         return ids
 
     def settled(self, data: bytes, last: bool) -> tuple[list[int], int]:
@@ -128,15 +128,14 @@ class Vocabulary:
             at += done
         return out, at
 
-    def word(self, piece: str) -> tuple[int, ...]:
-        """The ids of one whole piece, kept for the next time."""
-        found = self.words.get(piece)
-        if found is None:
-            found = tuple(self.settled(piece.encode(), True)[0])
-            if len(piece) <= LONGEST_KEPT:
-                if len(self.words) >= MAX_WORDS:
-                    self.words.clear()
-                self.words[piece] = found
+    def word(self, piece: str) -> bytes:
+        """The ids of one whole piece, as the bytes of an array, and kept for the next time."""
+        data = piece.encode()
+        if len(data) > LONGEST_KEPT:
+            return array("i", self.settled(data, True)[0]).tobytes()
+        if len(self.words) >= MAX_WORDS:
+            self.words.clear()
+        self.words[piece] = found = array("i", self.merged(data)).tobytes()
         return found
 
 
@@ -172,8 +171,11 @@ class Encoder:
             while pieces and begin > sure:
                 begin -= len(pieces.pop())
             rest = len(text) - begin
-        known, word = self.v.words.get, self.v.word
-        out.extend(chain.from_iterable([known(piece) or word(piece) for piece in pieces]))
+        found, at = list(map(self.v.words.get, pieces)), -1
+        for _ in range(found.count(None)):
+            at = found.index(None, at + 1)
+            found[at] = self.v.words.get(pieces[at]) or self.v.word(pieces[at])  # new ones may repeat at once
+        out.frombytes(b"".join(found))
         if not rest:
             return ""
         text = text[-rest:]
@@ -205,10 +207,11 @@ class Decoder:
         self.bytes = vocabulary.bytes
         self.state = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def feed(self, ids: Iterable[int], last: bool = False) -> str:
+    def feed(self, ids: Sequence[int], last: bool = False) -> str:
         """The characters that are complete now; ids outside the vocabulary say nothing."""
-        size = len(self.bytes)
-        return self.state.decode(b"".join([self.bytes[i] for i in ids if 0 <= i < size]), last)
+        ids = np.asarray(ids, np.int64)
+        known = ids[(ids >= 0) & (ids < len(self.bytes))].tolist()
+        return self.state.decode(b"".join(map(self.bytes.__getitem__, known)), last)
 
 
 def vocabulary(path: str) -> Vocabulary:
@@ -265,5 +268,5 @@ def decoded(rows: DataFrame, path: str, key: str = "doc_id", ids: str = "ids") -
 
 def _decoded(ids: pa.Array, vocabulary: Vocabulary) -> str:
     decoder = Decoder(vocabulary)
-    parts = [decoder.feed(ids.slice(at, CHUNK).to_pylist()) for at in range(0, len(ids), CHUNK)]
+    parts = [decoder.feed(ids.slice(at, CHUNK).to_numpy(zero_copy_only=False)) for at in range(0, len(ids), CHUNK)]
     return "".join([*parts, decoder.feed([], True)])
