@@ -29,7 +29,7 @@ MAX_WORDS, LONGEST_KEPT = 500_000, 64
 #: Characters that are read at a time.
 CHUNK = 1 << 16
 #: How byte-level tokenizers of this kind split text into pieces; merges stay inside a piece.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PIECES = regex.compile(r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 #: How a piece goes on whose beginning has been encoded already, by what it consists of.
 REST = [(regex.compile(kind), regex.compile(more)) for kind, more in (
     (r"\p{L}", r"\p{L}*"), (r"\p{N}", r"\p{N}*"), (r"\s", r"\s*(?!\S)"), (r"", r"[^\s\p{L}\p{N}]*"),
