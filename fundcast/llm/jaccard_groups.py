@@ -38,8 +38,11 @@ WORD = np.ones(256, bool)
 WORD[[9, 10, 11, 12, 13, 32]] = False
 #: Documents of a group whose union is stored, and of a chunk that one task can hold.
 GROUP, CHUNK = 64, 2048
-#: Documents from which common shingles are drawn.
-SAMPLE = 4000
+#: Common shingles are drawn from one document in SAMPLE, but from LEAST_SAMPLE at least; the most frequent ones count.
+SAMPLE, LEAST_SAMPLE, MOST_COMMON = 8, 4000, 1 << 18
+#: Families are found by the low bytes of hashes; a clash only makes a family larger.
+SHORT = 6
+LOW = np.int64((1 << 8 * SHORT) - 1)
 SETS = "doc_id long, n_shingles long, one long, two long"
 EDGES = "one long, two long"
 SIGNED = "bucket int, sign binary, node binary"
@@ -77,67 +80,79 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.append(np.uint64(0), np.cumsum(values))[offsets])
 
 
-def bands(threshold: int, most: int) -> list[tuple[int, int, int]]:
-    """Size bands for sets of up to ``most`` shingles: least size, differences a link can have, and parts."""
-    out, low = [], threshold // (100 - threshold)  # smaller sets link with equal ones only
-    while low <= most:
-        high = low + max(1, low // 2)
-        differ = 2 * (high - 1) * (100 - threshold) // (100 + threshold)
-        out.append((low, differ, differ + 2 + differ // 4))
-        low = high
-    return out
+def size_bands(threshold: int, most: int) -> np.ndarray:
+    """The least sizes of bands of set sizes up to beyond ``most``. Sets that link lie in one band or in neighbouring ones."""
+    lows = [threshold // (100 - threshold)]  # smaller sets link with equal ones only
+    while len(lows) < 3 or lows[-3] <= most:
+        lows.append(max(lows[-1] + 1, 100 * (lows[-1] - 1) // threshold + 1))
+    return np.array(lows, np.int64)
 
 
 def part_signs(tokens: np.ndarray, offsets: np.ndarray, threshold: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text and part of its set, a hash of the part's shingles; and the text's number.
 
-    A set near the upper edge of its band also takes the parts of the next, where it can
-    link with larger sets. Parts leave out the sorted shingles ``common``. Empty parts say nothing; a text
-    with so many that they could be all that it shares with a similar one also has the parts of its whole
-    set, and if need be the empty ones of these.
+    A set is dealt into parts three times: to meet sets of its own size band, of the next and of the one before. Parts leave out
+    the sorted shingles ``common``. Two similar sets share at least ``shared`` parts, and the largest of these isn't among
+    the ``shared`` - 1 smallest parts of either, so those are left out: small parts are what unrelated texts have in common if both
+    quote a passage. A text with so little left that what it shares could be empty parts also has the parts
+    of its whole set, and if need be the empty ones of these.
     """
     size, spread = np.diff(offsets), mixed(tokens ^ FACTORS[1])
     text = np.repeat(np.arange(len(size)), size)
-    steps = bands(threshold, int(size.max(initial=0)) * 2)
-    lows = np.array([s[0] for s in steps], np.int64)
+    lows = size_bands(threshold, int(size.max(initial=0)))
+    own = np.searchsorted(lows, size, "right") - 1
     rare = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] != tokens if len(common) else np.ones(len(tokens), bool)
     signs, owners = [], []
-    for ahead in (0, 1):
-        band = np.searchsorted(lows, size, "right") - 1 + ahead
-        use = (size >= threshold * lows[np.minimum(band, len(lows) - 1)] / 100) & (band >= ahead) if len(lows) else size < 0
+    for below, above in ((0, 0), (0, 1), (-1, 0)):  # bands of the smaller and the larger set
+        small, large = own + below, own + above
+        use = (small >= 0) & (100 * size >= threshold * lows[large]) & (threshold * size < 100 * lows[np.maximum(small, 0) + 1])
+        differ = (lows[small + 1] + lows[large + 1] - 2) * (100 - threshold) // (100 + threshold)  # shingles, at most
+        shared = 2 + 2 * differ // 5
         for whole in (0, 1):
             if not use.any():
                 break
-            parts = np.where(use, np.array([s[2] for s in steps])[np.clip(band, 0, len(steps) - 1)], 0)
+            parts = np.where(use, differ + shared, 0)
             begin = np.cumsum(parts) - parts
             row = use[text] & (rare | bool(whole))
             at = begin[text[row]] + ((spread[row] >> np.uint64(20)) % parts[text[row]].astype(np.uint64)).astype(np.int64)
             total = np.zeros(parts.sum(), np.uint64)
             np.add.at(total, at, mixed(tokens[row] + FACTORS[2]))
-            held = np.bincount(at, minlength=len(total)) > 0
+            held = np.bincount(at, minlength=len(total))
             owner = np.repeat(np.arange(len(size)), parts)
-            empty = np.bincount(owner[~held], minlength=len(size))
-            spare = parts - np.array([s[1] for s in steps])[np.clip(band, 0, len(steps) - 1)]
-            thin = use & (empty >= spare)
-            keep = held | thin[owner] if whole else held
-            place = (np.arange(len(total)) - begin[owner]).astype(np.uint64) + ((2 * band[owner] + whole).astype(np.uint64) << np.uint64(40))
+            least = np.zeros(len(size), np.int64)
+            least[use] = held[np.lexsort((held, owner))][(begin + shared - 1)[use]]
+            keep = held >= (least if whole else np.maximum(least, 1))[owner]
+            use = use & (least == 0)
+            code = (4 * small + 2 * (large - small) + whole)[owner].astype(np.uint64) << np.uint64(40)
+            place = (np.arange(len(total)) - begin[owner]).astype(np.uint64) + code
             signs.append(mixed(total + mixed(place))[keep])
             owners.append(owner[keep])
-            use = thin
     return (np.concatenate(signs), np.concatenate(owners)) if signs else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 def common_shingles(texts: DataFrame, width: int, documents: int) -> np.ndarray:
-    """Shingles that at least three of about SAMPLE documents have, sorted."""
+    """Shingles that at least three documents of a sample have, sorted: the MOST_COMMON most frequent of them (2 MB)."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 yield pa.RecordBatch.from_pydict({"token": shingle_sets(part.column("text"), width)[0].view(np.int64)})
 
-    rows = texts.select("text").sample(min(1.0, SAMPLE / max(documents, 1)), seed=11).mapInArrow(tokens, "token long")
-    found = rows.groupBy("token").count().where("count > 2").select("token").toPandas()["token"]
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+    rows = texts.select("text").sample(min(1.0, max(1 / SAMPLE, LEAST_SAMPLE / max(documents, 1))), seed=11).mapInArrow(tokens, "token long")
+    found = rows.groupBy("token").count().where("count > 2").orderBy(F.desc("count"), "token").limit(MOST_COMMON).select("token").toArrow()["token"]
+    return np.sort(found.to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _short(values: np.ndarray) -> np.ndarray:
+    """The low SHORT bytes of 64-bit numbers, a row for each."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SHORT]
+
+
+def _long(data: np.ndarray) -> np.ndarray:
+    """The numbers whose low bytes ``_short`` gave."""
+    wide = np.zeros((len(data) // SHORT, 8), np.uint8)
+    wide[:, :SHORT] = data.reshape(-1, SHORT)
+    return wide.view("<i8").ravel()
 
 
 def _stars(sign: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -216,7 +231,7 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: int = 80, key: st
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 tokens, offsets = shingle_sets(part.column("text"), width)
-                nodes = sums(mixed(tokens), offsets).view(np.int64)
+                nodes = sums(mixed(tokens), offsets).view(np.int64) & LOW
                 sign, owner = part_signs(tokens, offsets, threshold, common)
                 order, new, first = _stars(sign, nodes[owner])
                 near = _edge_rows(nodes[owner][order], first)
@@ -225,12 +240,12 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: int = 80, key: st
                 edges = np.stack([near.column(0).to_numpy(), near.column(1).to_numpy()], 1)
                 yield from packed(home, {"sign": none, "node": edges})  # known already: they only pass through
                 sign, first = sign[order][new], first[new]
-                yield from packed((sign % np.uint64(buckets)).astype(np.int64), {"sign": sign, "node": first})
+                yield from packed((sign % np.uint64(buckets)).astype(np.int64), {"sign": _short(sign // np.uint64(buckets)), "node": _short(first)})
 
     def shared(table: pa.Table) -> pa.Table:
         known = pa.compute.equal(pa.compute.binary_length(table.column("sign")), 0)
         edges = unpacked(table.filter(known), {"node": "<i8"})[0].reshape(-1, 2)
-        sign, node = unpacked(table.filter(pa.compute.invert(known)), {"sign": "<u8", "node": "<i8"})
+        sign, node = map(_long, unpacked(table.filter(pa.compute.invert(known)), {"sign": "u1", "node": "u1"}))
         order, _, first = _stars(sign, node)
         return pa.Table.from_batches([_edge_rows(np.concatenate([edges[:, 0], node[order]]), np.concatenate([edges[:, 1], first]))])
 
@@ -239,7 +254,7 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: int = 80, key: st
     same = ["one", "two", "n_shingles"]
     nodes = materialize(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
     families = components(texts.select("key", "text").mapInArrow(parts, SIGNED).groupBy("bucket").applyInArrow(shared, EDGES))
-    members = nodes.join(families, nodes["one"] == families["node"]).select("first", F.col("component").alias("family"))
+    members = nodes.join(families, nodes["one"].bitwiseAND(F.lit(int(LOW))) == families["node"]).select("first", F.col("component").alias("family"))
     counts = members.groupBy("family").agg(F.ceil(F.count("*") / CHUNK).cast("long").alias("chunks"), F.count("*").alias("n")).where("n > 1")
     members = members.join(counts, "family").select(F.pmod("first", F.lit(buckets)).cast("int").alias("bucket"), "first", "family", "chunks")
 

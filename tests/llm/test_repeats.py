@@ -143,3 +143,20 @@ def test_no_documents(no_docs):
     assert remove_repeats(no_docs).count() == 0
     assert remove_repeated_lines(no_docs).count() == 0
     assert link_documents(no_docs).count() == 0
+
+
+def test_a_quoted_passage_seldom_joins_documents():
+    import numpy as np
+
+    from fundcast.llm.jaccard_groups import part_signs
+
+    dice = np.random.default_rng(1)
+    shingles = lambda n: dice.integers(0, 2**63, n, dtype=np.uint64)
+    for size in (1000, 3000):
+        passage = shingles(46)
+        sets = [np.unique(np.append(passage, shingles(int(size * dice.uniform(0.8, 1.2))))) for _ in range(60)]
+        near = np.unique(np.append(sets[0][: -len(sets[0]) // 20], shingles(len(sets[0]) // 20)))
+        sign, owner = part_signs(np.concatenate([*sets, near]), np.cumsum([0, *map(len, sets), len(near)]), 80, np.zeros(0, np.uint64))
+        own = [set(sign[owner == i].tolist()) for i in range(61)]
+        met = sum(bool(own[i] & own[j]) for i in range(60) for j in range(i))
+        assert met < 0.1 * 60 * 59 / 2 and own[0] & own[60]
