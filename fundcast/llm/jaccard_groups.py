@@ -217,6 +217,7 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: int = 80, key: st
         raise ValueError("the threshold is a percentage from 70 to 99")
     buckets = bucket_count(docs, text)
     texts = text_rows(docs, buckets, key, text)
+    sign_buckets = max(8, buckets // 4) | 1  # two copies share parts in most buckets, and each of those links them once more
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,11 +237,11 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: int = 80, key: st
                 order, new, first = _stars(sign, nodes[owner])
                 near = _edge_rows(nodes[owner][order], first)
                 none = np.zeros((near.num_rows, 0), np.uint8)
-                home = np.mod(near.column(0).to_numpy(), buckets)
+                home = np.mod(near.column(0).to_numpy(), sign_buckets)
                 edges = np.stack([near.column(0).to_numpy(), near.column(1).to_numpy()], 1)
                 yield from packed(home, {"sign": none, "node": edges})  # known already: they only pass through
                 sign, first = sign[order][new], first[new]
-                yield from packed((sign % np.uint64(buckets)).astype(np.int64), {"sign": _short(sign // np.uint64(buckets)), "node": _short(first)})
+                yield from packed((sign % np.uint64(sign_buckets)).astype(np.int64), {"sign": _short(sign // np.uint64(sign_buckets)), "node": _short(first)})
 
     def shared(table: pa.Table) -> pa.Table:
         known = pa.compute.equal(pa.compute.binary_length(table.column("sign")), 0)
