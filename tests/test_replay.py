@@ -39,3 +39,20 @@ def test_scale_search(spark, sf0001):
         assert [r["scale"] for r in own if r["best"]] == [min(own, key=lambda r: (r["rmse"], r["scale"]))["scale"]]
         usual = next(r for r in own if r["scale"] == 0.03)
         assert abs(usual["mae"] - metrics["mae"]) <= 0.5 + 1e-6 and abs(usual["rmse"] - metrics["rmse"]) <= 0.5 + 1e-6
+
+
+def test_top_ups_follow_the_balance(spark, sf0001):
+    rows = sorted(replay.provider_top_ups(spark, sf0001).collect(), key=lambda r: (r["route"], r["fecha"]))
+    paid = {(r["route"], r["ds"]): float(r["y"]) for r in forecast.daily_route_series(spark, sf0001).collect()}
+    assert len({(r["route"], r["fecha"]) for r in rows}) == len(rows) and len({r["run_date"] for r in rows}) == 17
+    route, balance, day = None, 0.0, None
+    for r in rows:
+        today = dt.date.fromisoformat(r["fecha"])
+        if r["route"] != route:
+            route, balance, day = r["route"], 0.0, today
+        while day < today:
+            balance -= paid.get((route, day), 0.0)
+            day += dt.timedelta(days=1)
+        assert r["opening"] == pytest.approx(balance, abs=0.01)
+        assert r["transfer"] == pytest.approx(max(r["target"] - balance, 0.0), abs=0.01)
+        balance += r["transfer"]
