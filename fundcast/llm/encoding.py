@@ -58,7 +58,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.max_words = max_words
@@ -82,6 +82,11 @@ class WordEncoder:
         """The tokenizer's own ids of a text, without the table."""
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _each_whole(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each encoded at once."""
+        found = [np.array(self.whole(text.as_py().decode()) if text.is_valid else [], self.dtype) for text in column]
+        return np.concatenate(found), np.cumsum([0, *map(len, found)])
+
     def _word(self, word: str) -> list[int]:
         if PLAIN_LETTERS.issuperset(word[1:] if word[0] == " " else word):  # only the merges are left to do
             if self.folds_case:
@@ -125,11 +130,17 @@ class WordEncoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a binary column in a row, and where each text's begin.
 
+        They are those of the tokenizer's own call without special tokens added; one that a text names has its own id.
+
         Null and empty texts have no ids.
         """
         data, offsets = joined_bytes(column)
         if len(data) == 0:
             return np.zeros(0, self.dtype), np.zeros(len(offsets), np.int64)
+        raw = data.tobytes()
+        lowered = raw.lower()
+        if any(name in lowered for name in self.special):  # a special token can lie across words
+            return self._each_whole(column)
         start, end = self._bounds(data, offsets[:-1][np.diff(offsets) > 0])
         keys = Ranges(LOWER[data] if self.folds_case else data).of(start, end) + (end - start).astype(np.uint64)
         distinct, sample, which = np.unique(keys, return_index=True, return_inverse=True)
@@ -139,7 +150,6 @@ class WordEncoder:
         extra: list[np.ndarray] = []
         if None in rows:
             new = [i for i, row in enumerate(rows) if row is None]
-            raw = data.tobytes()
             new_ids, size = [], self.used
             for i in new:
                 a, b = int(start[sample[i]]), int(end[sample[i]])

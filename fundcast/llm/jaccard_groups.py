@@ -217,7 +217,7 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: int = 80, key: st
         raise ValueError("the threshold is a percentage from 70 to 99")
     buckets = bucket_count(docs, text)
     texts = text_rows(docs, buckets, key, text)
-    sign_buckets = max(8, buckets // 4) | 1  # two copies share parts in most buckets, and each of those links them once more
+    sign_buckets = max(8, buckets // 2) | 1  # two copies share parts in most buckets, and each of those links them once more
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

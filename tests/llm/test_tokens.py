@@ -15,7 +15,6 @@ from fundcast.llm.token_index import PerfectHash, Shard, TokenStore, shard_bytes
 
 def plain_ids(path: str, texts: dict[int, str], end_id: int) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return {k: [*tokenizer.encode(t, add_special_tokens=False).ids, end_id] for k, t in texts.items()}
 
 
