@@ -4,6 +4,7 @@ from fundcast.functions.dates import (
     coverage_note,
     days_since_epoch,
     format_date,
+    funding_day,
     month_edge_flag,
     parse_export_timestamp,
     weekday_number,
@@ -18,6 +19,7 @@ __all__ = [
     "days_since_epoch",
     "format_amount",
     "format_date",
+    "funding_day",
     "month_edge_flag",
     "parse_export_timestamp",
     "parse_plain_decimal",

@@ -49,3 +49,8 @@ def format_date(ds: Column) -> Column:
 
 def days_since_epoch(ds: Column) -> Column:
     return F.datediff(ds, F.lit("1970-01-01").cast("date"))
+
+
+def funding_day(ds: Column) -> Column:
+    """The day whose funding pays for ``ds``: Friday for weekends, else the day itself."""
+    return F.date_sub(ds, F.greatest(F.weekday(ds) - 4, F.lit(0)))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundcast import config, session
-from fundcast.functions import format_date
+from fundcast.functions import format_date, funding_day
 from fundcast.operators import backtest, forecasting, operational
 from fundcast.plans import forecast
 
@@ -21,8 +21,7 @@ TOP_UPS_FROM = "2025-07-01"
 
 def paid_by_funding_day(daily: DataFrame) -> DataFrame:
     """(route, ds, needed): payouts per funding day, where Friday's funding also pays for the weekend after it."""
-    into_weekend = F.greatest(F.weekday("ds") - 4, F.lit(0))
-    return daily.groupBy("route", F.date_sub("ds", into_weekend).alias("ds")).agg(F.sum(F.col("y").cast("double")).alias("needed"))
+    return daily.groupBy("route", funding_day(F.col("ds")).alias("ds")).agg(F.sum(F.col("y").cast("double")).alias("needed"))
 
 
 def past_plans(spark: SparkSession, data_dir: str, daily: DataFrame, run_dates: Column, params: config.PlanParams) -> DataFrame:
