@@ -16,12 +16,12 @@ from fundcast.llm.packing import pack
 from fundcast.llm.rule_ledger import judged
 from fundcast.llm.substring_dedup import remove_repeats
 from fundcast.llm.token_index import token_index
-from fundcast.llm.url_filter import Rule, judge
+from fundcast.llm.url_filter import Rule, judge, url_parts
 from fundcast.session import fresh_work_path
 
 #: Score from which a text counts as toxic.
 TOXIC_FROM = 0.3
-#: Host and path rules of the URL filter, and words that no other host may contain.
+#: Host and path rules of the URL filter, and words whose hosts go on the block list.
 URL_RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
 BAD_HOST_WORDS = ("bets", "casino", "pills", "porn", "spam")
 
@@ -90,9 +90,16 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_documents(documents(spark, data_dir), width=3, threshold=90).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def block_list(pages: DataFrame) -> DataFrame:
+    """All hosts of a page table that have a bad word between dots or hyphens."""
+    hosts = pages.select(url_parts(F.col("url"))[0].alias("host"))
+    return hosts.where(F.arrays_overlap(F.split("host", r"[.-]"), F.array(*map(F.lit, BAD_HOST_WORDS)))).distinct()
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the URL of every page."""
-    return judge(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES, BAD_HOST_WORDS)
+    """Judge the URL of every page by rules and a block list of hosts."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return judge(pages, URL_RULES, blocked=block_list(pages))
 
 
 def streamed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -68,6 +69,24 @@ def test_url_verdicts(spark):
     assert judge(pages.limit(0), rules).count() == 0
 
 
+@pytest.mark.parametrize("most_bits", [1 << 27, 600])
+def test_blocked_hosts_match_a_plain_set(spark, most_bits):
+    pick = random.Random(9)  # the hosts are made up
+    hosts = [".".join(pick.choice(["a", "b", "ads", "shop", "x-y"]) + str(pick.randrange(6)) for _ in range(pick.randint(1, 4))) for _ in range(1500)]
+    blocked = {*pick.sample(hosts, 60), *("b%d.a%d" % (i, i) for i in range(6)), "unseen.example"}
+    rules = [Rule("allow", "a1", "/ok"), Rule("block", "shop2", "/")]
+    pages = [(i, f"http://{h.upper() if i % 3 else h}/{pick.choice(['ok', 'no'])}") for i, h in enumerate(hosts + hosts[:400])] + [(-1, None), (-1, "none")]
+    table = spark.createDataFrame([(h.title(),) for h in blocked] * 2 + [(None,), ("",)], "host string")
+    found = judge(spark.createDataFrame(pages, "page_id long, url string"), rules, blocked=table, most_bits=most_bits).collect()
+    assert len(found) == len(pages)
+    for row in found:
+        parts = row["host"].split(".")
+        listed = any(".".join(parts[i:]) in blocked for i in range(len(parts)))
+        expected = {"a1/ok": "allow", "shop2/": "block", None: "block" if listed else "allow"}[row["rule"]]
+        assert row["verdict"] == expected, row
+    assert 100 < sum(r["verdict"] == "block" and r["rule"] is None for r in found) < 1500
+
+
 def test_fingerprints_tell_small_from_large_edits(spark, docs):
     line = lambda i: f"This is passage number {i} of a text."
     one = "\n".join(map(line, range(60)))
