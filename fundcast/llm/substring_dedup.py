@@ -33,8 +33,9 @@ from fundcast.llm.rolling import Ranges, byte_slices, joined_bytes, mixed
 
 GRAM = 40
 PLACE = np.uint64((1 << 31) - 1)
-#: Documents from which the splitters are drawn.
+#: Documents from which the splitters are drawn, at least, and how many splitters there are at most.
 SPLITTER_DOCS = 3000
+MOST_SPLITTERS = 1 << 16
 #: What a row carries: blocks or strings to compare, spans that go, or blocks to look at string by string.
 COMPARE, REMOVE, REFINE = 0, 1, 2
 ROWS = "bucket int, kind int, one binary, two binary, doc binary, start binary, size binary"
@@ -114,6 +115,39 @@ def _sort_key(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return (one & ~np.uint64(0xFFFFFF)) | (two >> np.uint64(40))
 
 
+class KeyRanges:
+    """Buckets as ranges of the sort key.
+
+    Splitters drawn from a sample follow the common keys. There are at most MOST_SPLITTERS of them; where a large corpus needs
+    more buckets, each range between two splitters is cut evenly, as keys are hashes and spread nearly evenly there. Only
+    keys of one common first token lie close together, so its keys get ranges of their own.
+    """
+
+    def __init__(self, drawn: np.ndarray, buckets: int):
+        drawn, count = np.sort(drawn), min(buckets, MOST_SPLITTERS + 1)
+        splitters = np.unique(drawn[np.linspace(0, len(drawn) - 1, count + 1).astype(int)[1:-1]]) if len(drawn) else drawn
+        if buckets > len(splitters) + 1:
+            first, times = np.unique(drawn >> np.uint64(24), return_counts=True)
+            common = first[times > max(2, len(drawn) / count / 4)]
+            splitters = np.unique(np.concatenate([splitters, common << np.uint64(24), (common + np.uint64(1)) << np.uint64(24)]))
+        edges = [0, *splitters[splitters > 0].tolist()]
+        # Large keys get rarer and rarer, as anchors have small hashes: few lie beyond eight times the last range.
+        end = edges[-1] + 8 * (edges[-1] - edges[-2]) if len(edges) > 1 else 1 << 64
+        self.edges = np.array([*edges, min(end, (1 << 64) - 1)], np.uint64)
+        self.cuts = max(1, buckets // len(edges))
+        self.widths = (self.edges[1:] - self.edges[:-1] - np.uint64(1)) // np.uint64(self.cuts) + np.uint64(1)
+
+    def home(self, key: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.edges[1:-1], key, "right")
+        return at * self.cuts + np.minimum((key - self.edges[at]) // self.widths[at], np.uint64(self.cuts - 1)).astype(np.int64)
+
+    def ends(self, bucket: int) -> list[np.uint64]:
+        """The keys at which a bucket and the one after it begin."""
+        at, cut = divmod(bucket, self.cuts)
+        begin, width, end = int(self.edges[at]), int(self.widths[at]), int(self.edges[at + 1])
+        return [np.uint64(min(begin + i * width, end)) for i in (cut, cut + 1)]
+
+
 def repeated_spans(texts: DataFrame, buckets: int, length: int, docs: int) -> DataFrame:
     """Rows of kind REMOVE whose spans cover exactly the repeated strings."""
 
@@ -123,16 +157,16 @@ def repeated_spans(texts: DataFrame, buckets: int, length: int, docs: int) -> Da
                 _, _, _, one, two = blocks(*joined_bytes(part.column("text")), length)
                 yield pa.RecordBatch.from_pydict({"key": np.sort(_sort_key(one, two))[::8].view(np.int64)})
 
-    sample = texts.sample(min(1.0, SPLITTER_DOCS / max(docs, 1)), seed=7).mapInArrow(keys, "key long").toPandas()["key"]
-    drawn = np.sort(sample.to_numpy(np.int64).view(np.uint64))
-    splitters = drawn[np.linspace(0, len(drawn) - 1, buckets + 1).astype(int)[1:-1]] if len(drawn) else np.zeros(0, np.uint64)
+    drawn = max(SPLITTER_DOCS, min(buckets, MOST_SPLITTERS))
+    sample = texts.sample(min(1.0, drawn / max(docs, 1)), seed=7).mapInArrow(keys, "key long").toPandas()["key"]
+    ranges = KeyRanges(sample.to_numpy(np.int64).view(np.uint64), buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 text, first, last, one, two = blocks(*joined_bytes(part.column("text")), length)
                 begin = joined_bytes(part.column("text"))[1][text]
-                home = np.searchsorted(splitters, _sort_key(one, two), "right")
+                home = ranges.home(_sort_key(one, two))
                 yield from _compare(home, buckets, one, two, part.column("key").to_numpy()[text], first - begin, last - begin + length)
 
     def sort_blocks(table: pa.Table) -> pa.Table:
@@ -146,8 +180,8 @@ def repeated_spans(texts: DataFrame, buckets: int, length: int, docs: int) -> Da
             lead = one[order[new]]  # suffixes that differ: those that share the first token are looked at more closely
             same = lead[1:] == lead[:-1]
             near = np.append(same, False) | np.append(False, same)
-            for splitter in splitters[max(here - 1, 0) : here + 1]:
-                near |= (lead >> np.uint64(24)) == (splitter >> np.uint64(24))
+            for edge in ranges.ends(here):
+                near |= (lead >> np.uint64(24)) == (edge >> np.uint64(24))
             rest = order[new][near]
             found += _spans(REFINE, buckets, doc[rest], start[rest], end[rest])
         return pa.Table.from_batches(found, schema=SCHEMA)

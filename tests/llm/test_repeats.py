@@ -6,11 +6,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from fundcast.llm.jaccard_groups import link_documents
 from fundcast.llm.line_dedup import remove_repeated_lines
-from fundcast.llm.substring_dedup import remove_repeats
+from fundcast.llm.substring_dedup import KeyRanges, remove_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -46,6 +47,26 @@ def test_repeated_strings_of_few_letters_and_periods(spark):
     assert found_repeats(docs) == without_repeats(texts, 100)
 
 
+@pytest.mark.parametrize("buckets", [1, 9, 4097, 50_000])
+def test_buckets_stay_small_in_any_corpus(buckets, monkeypatch):
+    monkeypatch.setattr("fundcast.llm.substring_dedup.MOST_SPLITTERS", 4096)
+    pick = np.random.default_rng(4)
+    anchors = lambda n: (pick.random((n, 61)).min(axis=1) * 2.0**64).astype(np.uint64)  # the least of 61 hashes
+    common = np.uint64(1 << 60) + pick.integers(0, 1 << 24, 200_000).astype(np.uint64)  # one first token in a sixth of all keys
+    ranges = KeyRanges(np.concatenate([anchors(50_000), common[:10_000]]), buckets)
+    keys = np.sort(np.concatenate([anchors(1_000_000), common]))
+    home = ranges.home(keys)
+    assert (np.diff(home) >= 0).all()
+    assert np.bincount(home).max() <= 60 + 4 * len(keys) / buckets
+    for i in np.flatnonzero(np.diff(home))[:: max(1, buckets // 50)]:
+        assert ranges.ends(int(home[i]))[1] > keys[i] and ranges.ends(int(home[i + 1]))[0] <= keys[i + 1]
+
+
+def test_repeated_strings_in_cut_ranges(docs, by_id, monkeypatch):
+    monkeypatch.setattr("fundcast.llm.substring_dedup.MOST_SPLITTERS", 2)
+    assert found_repeats(docs) == without_repeats(by_id, 100)
+
+
 def test_repeated_lines(docs, by_id):
     seen, expected = set(), {}
     for key, text in by_id.items():
