@@ -12,7 +12,6 @@ says which keys each one spans, so that a document's ids are read without the re
 from __future__ import annotations
 
 import json
-import os
 import uuid
 import zlib
 from bisect import bisect_right
@@ -237,7 +236,13 @@ def read_shards(spark: SparkSession, folder: str, shards: list) -> DataFrame:
 
 
 def _address(folder: str) -> str:
-    return folder if "://" in folder else f"file://{os.path.abspath(folder)}"
+    """The full address of a folder; one without a scheme lies on the session's own file system, as for Spark's writers."""
+    if "://" in folder:
+        return folder
+    spark = SparkSession.active()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
 
 
 def token_index(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
