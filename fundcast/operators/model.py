@@ -93,12 +93,14 @@ def fit(features: DataFrame, keys: Sequence[str], model: config.ModelParams = co
 
     The input is pruned to the model columns before it crosses to Python, and the
     group is one series (one row per observed day), so a group's size is bounded
-    by the length of its history, not by the ledger volume.
+    by the length of its history, not by the ledger volume. Series are dealt over
+    a fixed number of tasks: adaptive execution would merge such small groups into one.
     """
     key_fields = [features.schema[key] for key in keys]
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields] + COEFFICIENT_FIELDS)
     history = features.where(~F.col("is_future")).select(*keys, "ds", *FIT_INPUT)
-    return history.groupBy(*keys).applyInPandas(_fit_group(list(keys), model), schema)
+    tasks = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return history.repartition(tasks, *keys).groupBy(*keys).applyInPandas(_fit_group(list(keys), model), schema)
 
 
 def _dot(values: str, weights: str) -> Column:
