@@ -37,10 +37,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it; one without an id can't be chosen."""
-    copies = mix(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    row = F.struct(*(docs[c] for c in docs.columns))  # its columns may have any names
-    return docs.join(copies, "doc_id").select(F.explode(F.array_repeat(row, copies["copies"].cast("int"))).alias("row")).select("row.*")
+    """Each document as often as the mix of sources takes it; those without an id are told apart by their text."""
+    rows = docs.select(  # the columns of documents may have any names
+        F.coalesce(docs["doc_id"], F.xxhash64(docs["text"], docs["source"])).alias("key"), F.struct(*(docs[c] for c in docs.columns)).alias("row"),
+    )
+    chosen = mix(rows.select("key", "row.text", "row.source"), key="key").where("copies > 0")
+    copies = chosen.select(F.col("doc_id").alias("key"), F.col("copies").cast("int")).dropDuplicates(["key"])
+    return rows.join(copies, "key").select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
