@@ -22,6 +22,12 @@ def test_decisions_of_the_stages(spark, sf001, docs):
     assert copies.where(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s", "")) == "").count() == 3
 
 
+def test_the_mix_keeps_documents_without_an_id(spark, sf001):
+    rows = [(None if i % 2 else i, f"text number {i}", "a") for i in range(40)]
+    taken = corpus_pipeline.mixed(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), sf001)
+    assert {r["text"] for r in taken.collect()} == {r[1] for r in rows}  # of a single source, each text is taken once or twice
+
+
 def test_run(spark, data_root):
     folder = f"{data_root}/sf0.001"
     packed = corpus_pipeline.run(spark, folder)
